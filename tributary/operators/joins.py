@@ -1,0 +1,29 @@
+"""Joins against small lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str] | str,
+    how: str = "inner",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to a lookup table, broadcasting it only when its size is proven small.
+
+    ``small`` is cached and counted first; beyond ``row_limit`` rows the join
+    falls back to a shuffled join planned by Spark.
+    """
+    small = small.cache()
+    if small.count() <= row_limit:
+        small = F.broadcast(small)
+    return big.join(small, on=on, how=how)
