@@ -7,13 +7,16 @@ text variants such as ``ID:7`` count as separate sensors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.time import HOUR_MS, MINUTE_MS, floor_to
 from tributary.operators.dedup import SENSOR_POSITION, distinct_positions, distinct_positions_within, first_by_order
 from tributary.operators.windows import all_present, assign_tumbling_window, window_average
+from tributary.operators.quality import flag_required
+from tributary.session import new_run_dir
 from tributary.sources.tables import read_table
+from tributary.streaming.sinks import read_split, write_split
 
 # Relative rank error of approximate percentiles (1 / accuracy): well inside a 1% budget.
 PERCENTILE_ACCURACY = 500
@@ -227,3 +230,59 @@ def sensor_distinct_per_hour_approx(spark: SparkSession, tables_dir: str) -> Dat
         F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("sensor_id", DISTINCT_RSD).alias("sensors"),
     )
+
+
+# Reported names of the columns a usable reading needs, in report order.
+REQUIRED_READING_FIELDS = (("sensor_id", "sensor_id"), ("reading_ts", "reading_ts"), ("temperature", "temperature"))
+
+
+def sensor_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split readings into usable rows and a quarantine of rows lacking a sensor, time or temperature."""
+    flagged = flag_required(
+        read_table(spark, tables_dir, "sensor_readings"), REQUIRED_READING_FIELDS, ok="valid", bad="quarantined"
+    )
+    out = new_run_dir(spark, "sensor-quarantine")
+    write_split(flagged, "status", out)
+    return read_split(spark, out).select("src_partition", "src_offset", "status", "reason")
+
+
+def observed_sensor_stream(readings: DataFrame, observation: Observation) -> DataFrame:
+    """Pass readings through unchanged while counting rows, nulls and the event-time range."""
+    return readings.observe(
+        observation,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("sensor_id").isNull()).alias("null_sensor"),
+        F.count_if(F.col("reading_ts").isNull()).alias("null_ts"),
+        F.count_if(F.col("temperature").isNull()).alias("null_temperature"),
+        F.min("reading_ts").alias("min_reading_ts"),
+        F.max("reading_ts").alias("max_reading_ts"),
+    )
+
+
+def sensor_stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics observed while the readings pass on, unchanged, to the landed copy.
+
+    Distinct messages cannot be observed in flight (observed metrics take no
+    DISTINCT), so they are counted on the landed copy's position columns.
+    """
+    observation = Observation("sensor_stream")
+    out = new_run_dir(spark, "sensor-metrics")
+    observed_sensor_stream(read_table(spark, tables_dir, "sensor_readings"), observation).write.parquet(out)
+    m = observation.get
+    messages = spark.read.parquet(out).select(*SENSOR_POSITION).distinct().count()
+    row = (m["rows"], messages, m["null_sensor"], m["null_ts"], m["null_temperature"],
+           m["min_reading_ts"], m["max_reading_ts"])
+    schema = ("rows bigint, messages bigint, null_sensor bigint, null_ts bigint, null_temperature bigint, "
+              "min_reading_ts bigint, max_reading_ts bigint")
+    return spark.createDataFrame([row], schema)
+
+
+SENSOR_STREAM_METRICS_SQL = """
+SELECT count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT src_partition, src_offset FROM sensor_readings)) AS messages,
+       count(*) FILTER (WHERE sensor_id IS NULL) AS null_sensor,
+       count(*) FILTER (WHERE reading_ts IS NULL) AS null_ts,
+       count(*) FILTER (WHERE temperature IS NULL) AS null_temperature,
+       min(reading_ts) AS min_reading_ts, max(reading_ts) AS max_reading_ts
+FROM sensor_readings
+"""

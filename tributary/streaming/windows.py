@@ -102,3 +102,21 @@ def sensor_window_average_job(spark: SparkSession, tables_dir: str) -> DataFrame
         deliver(readings.where(in_hour), inbox, bucket)
         run_window_average(spark, inbox, out, checkpoint)
     return spark.read.parquet(f"{out}/windows").select("sensor_id", "window_end_ms", "temperature", "reading_count")
+
+
+SENSOR_WINDOW_AVERAGE_JOB_SQL = """
+WITH r AS (
+  SELECT DISTINCT sensor_id, reading_ts, temperature, src_partition, src_offset, arrival_ms,
+         strftime(epoch_ms(arrival_ms), '%Y-%m-%d--%H') AS bucket,
+         reading_ts - ((reading_ts % 5000) + 5000) % 5000 + 5000 AS window_end_ms
+  FROM sensor_readings
+  WHERE sensor_id IS NOT NULL AND reading_ts IS NOT NULL AND temperature IS NOT NULL),
+b AS (SELECT bucket, max(reading_ts) AS mx FROM r GROUP BY 1),
+w AS (SELECT bucket,
+             greatest(0, max(mx - 5000) OVER (ORDER BY bucket ROWS UNBOUNDED PRECEDING)) AS wm_after FROM b),
+wb AS (SELECT bucket, wm_after, coalesce(lag(wm_after) OVER (ORDER BY bucket), 0) AS wm_before FROM w)
+SELECT sensor_id, window_end_ms, avg(temperature) AS temperature, count(*) AS reading_count
+FROM r JOIN wb USING (bucket)
+WHERE window_end_ms > wm_before AND window_end_ms <= (SELECT max(wm_after) FROM wb)
+GROUP BY 1, 2
+"""
