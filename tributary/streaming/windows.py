@@ -70,6 +70,8 @@ def run_window_average(spark: SparkSession, inbox: str, out: str, checkpoint: st
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             write_batch(batch, out, "windows", batch_id, "parquet")
             write_batch(batch.select(window_line().alias("value")), out, "lines", batch_id, "text")
         finally:
