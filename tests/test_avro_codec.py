@@ -44,6 +44,7 @@ def test_writer_versions_resolve_to_reader(spark):
         4: avro.RecordSchema("BizEvent", (("eventId", "string"), ("eventTimestamp", "int"))),
         5: avro.RecordSchema("BizEvent", (("eventId", "string"),)),
     }
+    # Message bytes below, broken ones included, are made up for the test.
     cases = {
         "0000000001026102": ("a", 1, None),
         "0000000002020261": ("a", 1, None),

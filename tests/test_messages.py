@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from tributary.functions.ids import UUID_PATTERN
 from tributary.plans import messages as m
 from tests.conftest import assert_same_rows, duck, rows_of_spark, tables_dir
-from tests.message_reference import decoded_table, registry_writers
+from tests.brute_force_decoder import decoded_table, registry_writers
 
 COLUMNS = ["topic", "partition", "offset", "publish_time", "header_id", "schema_id", "reason",
            "event_id", "event_ts", "value_len", "null_value"]
 
 
-def reference(scale, writers=None):
+def brute_force(scale, writers=None):
     con = duck(scale)
     writers = registry_writers(con) if writers is None else writers
     df = pd.DataFrame(decoded_table(con, writers), columns=COLUMNS)
@@ -23,21 +23,21 @@ def reference(scale, writers=None):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_decode_mixed_versions(spark, scale):
-    con = reference(scale)
+    con = brute_force(scale)
     sql = 'select topic, partition, "offset", schema_id, event_id, event_ts from decoded where reason is null and not null_value'
     assert_same_rows(m.decode_mixed_versions(spark, tables_dir(scale)), con, sql)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_decode_schema_one_only(spark, scale):
-    con = reference(scale, {1: [("eventId", "string"), ("eventTimestamp", "long")]})
+    con = brute_force(scale, {1: [("eventId", "string"), ("eventTimestamp", "long")]})
     sql = 'select topic, partition, "offset", event_id, event_ts from decoded where reason is null and not null_value'
     assert_same_rows(m.decode_biz_messages(spark, tables_dir(scale)), con, sql)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_quarantine(spark, scale):
-    con = reference(scale)
+    con = brute_force(scale)
     sql = ('select topic, partition, "offset", header_id, value_len::INTEGER, reason from decoded '
            'where reason is not null and not null_value')
     got = m.biz_message_quarantine(spark, tables_dir(scale))
@@ -47,7 +47,7 @@ def test_quarantine(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_schema_mix(spark, scale):
-    con = reference(scale)
+    con = brute_force(scale)
     sql = ("select topic, schema_id, count(*) as messages, "
            "count(*) filter (where reason is null and not null_value) as decodable from decoded group by all")
     assert_same_rows(m.biz_message_schema_mix(spark, tables_dir(scale)), con, sql)
@@ -55,7 +55,7 @@ def test_schema_mix(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_publish_latency(spark, scale):
-    con = reference(scale)
+    con = brute_force(scale)
     lat = "(epoch_us(publish_time) // 1000 - event_ts)"
     sql = (f"select topic, schema_id, count(*), min({lat}), max({lat}), avg({lat}) from decoded "
            "where reason is null and not null_value group by all")
@@ -64,7 +64,7 @@ def test_publish_latency(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_minute_counts(spark, scale):
-    con = reference(scale)
+    con = brute_force(scale)
     w = "(event_ts - ((event_ts % 60000) + 60000) % 60000)"
     sql = (f"select topic, {w}, count(*), count(distinct (event_id, event_ts)) from decoded "
            "where reason is null and not null_value group by all")
@@ -73,7 +73,7 @@ def test_minute_counts(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_event_dedup(spark, scale):
-    con = reference(scale)
+    con = brute_force(scale)
     sql = ("select event_id, event_ts, count(*), min(publish_time), count(distinct topic) from decoded "
            "where reason is null and not null_value group by all")
     assert_same_rows(m.biz_event_dedup(spark, tables_dir(scale)), con, sql)
@@ -86,7 +86,7 @@ def test_partition_summary(spark, scale):
 
 
 def test_wrap_linked(spark):
-    con = reference("sf0.01")
+    con = brute_force("sf0.01")
     got = m.wrap_events_linked(spark, tables_dir("sf0.01")).cache()
     sql = ('select topic, partition, "offset", event_id, event_ts, epoch_us(publish_time) // 1000 from decoded '
            'where reason is null and not null_value')

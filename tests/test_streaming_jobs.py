@@ -82,7 +82,7 @@ def test_topic_read_and_write_round_trip(spark):
 
 
 def test_relay_and_lineage(spark):
-    from tests.message_reference import decoded_table, registry_writers
+    from tests.brute_force_decoder import decoded_table, registry_writers
     con = duck(SCALE)
     ref = [r for r in decoded_table(con, registry_writers(con)) if r[0] == "biz"]
     decodable = [r for r in ref if r[6] is None and not r[10]]
