@@ -30,3 +30,13 @@ def test_tap_metrics_passes_rows_unchanged(spark):
     tapped, obs = tap_metrics(df, "numbers", F.count(F.lit(1)).alias("n"), F.sum("n").alias("total"))
     assert sorted(r.n for r in tapped.collect()) == list(range(1, 101))
     assert obs.get == {"n": 100, "total": 5050}
+
+
+def test_wrap_events_copies_nothing_unless_linked(spark):
+    from tributary.operators.wrap import wrap_events
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "event_id string, event_ts long")
+    plain = wrap_events(df, "event_id", "event_ts").collect()
+    assert all(r.eventId != r.eventEventId and r.eventEventId not in ("a", "b") for r in plain)
+    assert all(r.eventTimestamp == r.eventPublishTimestamp > 1_600_000_000_000 for r in plain)
+    linked = sorted((r.eventEventId, r.eventTimestamp) for r in wrap_events(df, "event_id", "event_ts", link=True).collect())
+    assert linked == [("a", 1), ("b", 2)]

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.avro import decode_frames, encode_framed
-from tributary.functions.ids import processing_time_ms, random_uuid
 from tributary.operators.dedup import TOPIC_POSITION
 from tributary.operators.quality import flag_required
+from tributary.operators.wrap import super_event_fields
 from tributary.plans.messages import BIZ_READER, BIZ_SCHEMA_ID
 from tributary.schemas import EVENT_LOG, KEY_VALUES, TOPIC_MESSAGES
 from tributary.session import new_run_dir
@@ -188,8 +188,7 @@ def biz_topic_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wrap_new(ok: DataFrame, schema, schema_id: int, target: str) -> DataFrame:
     """Wrap each decoded event in a new SuperBizEvent: fresh ids, processing-clock times, nothing copied."""
-    now = processing_time_ms()
-    fields = {"eventId": random_uuid(), "eventEventId": random_uuid(), "eventTimestamp": now, "eventPublishTimestamp": now}
+    fields = super_event_fields("event_id", "event_ts")
     return ok.select(F.lit(target).alias("topic"), F.lit(None).cast("binary").alias("key"),
                      encode_framed(fields, schema, schema_id).alias("value"))
 
