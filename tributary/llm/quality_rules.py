@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.frames import WORD_GAP, free_name, once, read_documents
+from tributary.llm.frames import WORD_GAP, once, read_documents
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -30,25 +30,23 @@ MAX_REPEAT_PERCENT = 50
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure, as a SQL expression over the measure columns, and its allowed range."""
+    """A measure, or its ratio to the measure ``per``, and the range it must stay in."""
 
     name: str
     measure: str
-    least: float = float("-inf")
-    most: float = float("inf")
+    per: str | None = None
+    least: float | None = None
+    most: float | None = None
 
 
 RULES = (
-    Rule("mean_word_length", "word_chars / n_words", 2.0, 20.0),
-    Rule("symbols_per_word", "n_symbols / n_words", most=0.1),
-    Rule("exclamations_per_word", "n_exclamations / n_words", most=0.3),
+    Rule("mean_word_length", "word_chars", per="n_words", least=2.0, most=20.0),
+    Rule("symbols_per_word", "n_symbols", per="n_words", most=0.1),
+    Rule("exclamations_per_word", "n_exclamations", per="n_words", most=0.3),
     Rule("kinds_of_stop_words", "n_stop_words", least=2),
-    Rule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", most=0.5),
+    Rule("repeated_lines", "n_dup_lines", per="n_lines", most=0.5),
 )
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "n_exclamations", "n_stop_words", "n_lines")
-
 
 def _repeated_positions(words: Column) -> Column:
     """Ascending start positions of the 3-word windows that occur at least twice (windows compared by 64-bit hash)."""
@@ -71,69 +69,60 @@ def _repeated_positions(words: Column) -> Column:
     return once(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), positions(h)).otherwise(none))
 
 
-def _covered_words(starts: Column) -> Column:
-    """How many words the 3-word windows at ``starts`` cover together."""
-    steps = F.transform(starts, lambda s, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - s, F.lit(3))))
-    return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
+def _covered_words(positions: Column) -> Column:
+    """How many words the 3-word windows at ``positions`` cover together."""
 
+    def covered(starts: Column) -> Column:
+        steps = F.transform(starts, lambda s, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - s, F.lit(3))))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-def measure_texts(documents: DataFrame, text_column: str = "text") -> tuple[DataFrame, str]:
-    """Add a struct column of all ``MEASURES``; returns the DataFrame and that column's name.
+    return once(positions, covered)
 
-    A null text counts as empty: all measures are 0.
-    """
-    name = free_name(documents, "measures")
-    words, lines, starts = (free_name(documents, n) for n in ("words", "lines", "repeat_starts"))
-    text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
-    split = (
-        documents
-        .withColumn(words, F.array_remove(F.split(text, WORD_GAP), ""))
-        .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
-        .withColumn(starts, _repeated_positions(F.col(words)))
-    )
-    w, n = F.col(words), F.col(lines)
-    values = {
-        "n_words": F.size(w),
-        "word_chars": F.length(F.array_join(w, "")),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-        "n_dup_lines": F.size(n) - F.size(F.array_distinct(n)),
-        "n_repeat_words": _covered_words(F.col(starts)),
-        "n_exclamations": F.regexp_count(text, F.lit("!+")),
-        "n_stop_words": F.size(F.array_intersect(w, F.array(*map(F.lit, STOP_WORDS)))),
-        "n_lines": F.size(n),
-    }
-    measures = F.struct(*[values[m].cast("long").alias(m) for m in MEASURES])
-    return split.withColumn(name, measures).drop(words, lines, starts), name
-
-
-def base_failed(measures: str) -> Column:
+
+def measures(text: Column) -> Column:
+    """All measures of ``text`` as one struct of longs. A null text counts as empty: all are 0."""
+    text = F.coalesce(text, F.lit(""))
+
+    def measured(words: Column, lines: Column) -> Column:
+        values = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _covered_words(_repeated_positions(words)),
+            "n_exclamations": F.regexp_count(text, F.lit("!+")),
+            "n_stop_words": F.size(F.array_intersect(words, F.array(*map(F.lit, STOP_WORDS)))),
+            "n_lines": F.size(lines),
+        }
+        return F.struct(*[value.cast("long").alias(name) for name, value in values.items()])
+
+    words = F.array_remove(F.split(text, WORD_GAP), "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return once(words, lambda w: once(lines, lambda n: measured(w, n)))
+
+
+def base_failed(found: Column) -> Column:
     """Too short, or more than half of all words lie in repeated 3-word windows."""
-    n, repeated = F.col(f"{measures}.n_words"), F.col(f"{measures}.n_repeat_words")
-    return (n < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n)
+    return (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"])
 
 
-def passes(measures: str, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The threshold table as one Boolean expression over the struct column ``measures``."""
+def passes(found: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The threshold table as one Boolean expression over the struct ``found``."""
     verdict = F.lit(True)
     for rule in rules:
-        value = F.expr(_qualified(rule.measure, measures))
-        if rule.least != float("-inf"):
+        value = found[rule.measure]
+        if rule.per:
+            value = value / F.greatest(found[rule.per], F.lit(1))
+        if rule.least is not None:
             verdict = verdict & (value >= rule.least)
-        if rule.most != float("inf"):
+        if rule.most is not None:
             verdict = verdict & (value <= rule.most)
-    return F.coalesce(verdict, F.lit(False))
-
-
-def _qualified(measure: str, struct: str) -> str:
-    """``measure`` with each measure name read from the struct column."""
-    return " ".join(f"{struct}.{t}" if t in MEASURES else t for t in
-                    measure.replace("(", " ( ").replace(",", " , ").split())
+    return verdict
 
 
 def keep_good_documents(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows of ``documents`` whose text passes the base checks and every rule, columns unchanged."""
-    measured, m = measure_texts(documents, text_column)
-    return measured.where(~base_failed(m) & passes(m)).select(*[F.col(f"`{c}`") for c in documents.columns])
+    return documents.where(once(measures(documents[text_column]), lambda m: ~base_failed(m) & passes(m)))
 
 
 def rate_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -142,10 +131,10 @@ def rate_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
     Null or empty texts have no words, so they fail. Repeated rows are rated
     each for itself; an empty table gives an empty result.
     """
-    source = documents.select(documents[id_column].alias("doc_id"), documents[text_column].alias("text"))
-    measured, m = measure_texts(source)
-    return measured.select(
-        "doc_id", f"{m}.*", base_failed(m).alias("base_failed"), (~base_failed(m) & passes(m)).alias("kept"))
+    found = F.col("found")
+    return documents.select(
+        documents[id_column].alias("doc_id"), measures(documents[text_column]).alias("found")
+    ).select("doc_id", "found.*", base_failed(found).alias("base_failed"), (~base_failed(found) & passes(found)).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
