@@ -202,11 +202,12 @@ def decode_frames(
                 raw = f"_s{k}_r{j}"
                 out = out.withColumn(raw, _unsigned(d, MAX_VARINT_BYTES[t]))
                 r = F.col(raw)
-                size = F.shiftright(r, 1)
+                # A length beyond the message, however large, ends just past it and so never fits.
+                size = F.least(F.shiftrightunsigned(r, 1), (vlen + 1).cast("long")).cast("int")
                 out = out.withColumn(nxt, p + width + size)
                 fits = (width > 0) & (r.bitwiseAND(F.lit(1)) == 0) & (F.col(nxt) - 1 <= vlen)
                 out = out.withColumn(ok, F.coalesce(fits, F.lit(False)))
-                field_value = v.substr(p + width, size.cast("int")).cast("string")
+                field_value = v.substr(p + width, size).cast("string")
             else:
                 out = out.withColumn(nxt, p + width)
                 number = _unzigzag(_unsigned(d, MAX_VARINT_BYTES[t]))

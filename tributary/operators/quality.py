@@ -1,4 +1,4 @@
-"""Record contracts, quarantine splits and filtering with an audit trail."""
+"""Record contracts and quarantine splits."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tributary.functions.ids import processing_time_ms, random_uuid
-
 
 class ContractViolation(ValueError):
     """A DataFrame lacks a column required by a record contract, or has it mistyped."""
@@ -48,50 +46,3 @@ def flag_required(
     return df.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit(ok)).otherwise(F.lit(bad))
     )
-
-
-def enforce_contract(df: DataFrame, required: Sequence[tuple[str, DataType]]) -> DataFrame:
-    """Strict form: fail the query on the first row with a null required field.
-
-    Columns are checked when planning; values are checked as rows stream by
-    with ``raise_error``, so no separate pass over the data is needed.
-    """
-    check_columns(df, required)
-    out = df
-    for name, _ in required:
-        out = out.withColumn(
-            name,
-            F.when(F.col(name).isNull(), F.raise_error(F.lit(f"required field {name} is null")))
-            .otherwise(F.col(name)),
-        )
-    return out
-
-
-def filter_with_audit(
-    df: DataFrame,
-    predicate: Column,
-    audit_id: Column | None = None,
-    audit_time: Column | None = None,
-    id_col: str = "event_id",
-    time_col: str = "event_ts",
-) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into passing rows and one fresh audit event per failing row.
-
-    A null predicate counts as failing, so every input row lands in exactly
-    one output. Audit rows have the input's schema with a new id and the
-    processing time; the rejected row's content is not carried.
-    """
-    ok = F.coalesce(predicate, F.lit(False))
-    kept = df.where(ok)
-    audit_id = random_uuid() if audit_id is None else audit_id
-    audit_time = processing_time_ms() if audit_time is None else audit_time
-    cols = []
-    for f in df.schema.fields:
-        if f.name == id_col:
-            cols.append(audit_id.cast(f.dataType).alias(f.name))
-        elif f.name == time_col:
-            cols.append(audit_time.cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    audit = df.where(~ok).select(*cols)
-    return kept, audit

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.joins import join_small
 
 
 def with_previous(
@@ -39,14 +38,14 @@ def with_previous(
     part = F.least(
         F.floor((F.col(order) - F.col("_lo")).cast("double") * splits / width), F.lit(splits - 1)
     )
-    tagged = join_small(df, hot, key, how="left").withColumn(
+    tagged = df.join(F.broadcast(hot), key, "left").withColumn(
         "_part", F.coalesce(part.cast("int"), F.lit(0))
     ).withColumn("_hot", F.col("_lo").isNotNull()).drop("_lo", "_hi")
 
     w = Window.partitionBy(key, "_part").orderBy(order)
     local = tagged.withColumn("_prev", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
 
-    # Last row of every range of a hot key, and the last row of the range before it.
+    # Last row of every range of a hot key (at most splits / hot_share rows), and that of the range before it.
     ends = (
         tagged.where("_hot")
         .groupBy(key, "_part")
@@ -55,7 +54,7 @@ def with_previous(
     ends = ends.withColumn("_before", F.lag("_last").over(Window.partitionBy(key).orderBy("_part")))
     ends = ends.select(key, "_part", F.col("_before.v").alias("_carry"), F.col("_before").isNotNull().alias("_has"))
 
-    fixed = join_small(local, ends, [key, "_part"], how="left")
+    fixed = local.join(F.broadcast(ends), [key, "_part"], "left")
     range_first = F.col("_rn") == 1
     return fixed.select(
         *[c for c in df.columns],

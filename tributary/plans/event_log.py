@@ -12,7 +12,7 @@ from tributary.functions.time import hour_bucket
 from tributary.operators.dedup import first_by_order
 from tributary.operators.quality import check_columns, flag_required
 from tributary.session import new_run_dir
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, table_path
 from tributary.streaming.sinks import read_split, write_split
 
 # Arrivals trailing the producer clock by more than this are late.
@@ -169,10 +169,11 @@ def check_event_log_contract(df: DataFrame) -> DataFrame:
 
 def event_log_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every row against the EventLog contract; valid rows and the quarantine are two tables."""
-    checked = check_event_log_contract(read_table(spark, tables_dir, "event_log"))
+    stored = spark.read.parquet(table_path(tables_dir, "event_log"))
+    checked = check_event_log_contract(stored)
     out = new_run_dir(spark, "event-log-contract")
     write_split(checked, "status", out)
-    return read_split(spark, out).select(*EVENT_COLUMNS, "status", "reason")
+    return read_split(spark, out, checked.schema).select(*EVENT_COLUMNS, "status", "reason")
 
 
 def route_with_audit(df: DataFrame, predicate: Column, audit_id: Column | None = None) -> DataFrame:
@@ -197,4 +198,4 @@ def event_audit_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = route_with_audit(read_table(spark, tables_dir, "event_log"), is_canonical_uuid(F.col("event_id")))
     out = new_run_dir(spark, "event-audit")
     write_split(routed, "route", out)
-    return read_split(spark, out).select("route", *EVENT_COLUMNS)
+    return read_split(spark, out, routed.schema).select("route", *EVENT_COLUMNS)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.dedup import first_by_order
-from tributary.operators.joins import join_small
 from tributary.operators.sequences import with_previous
 from tributary.operators.sketches import heavy_hitters
 from tributary.plans.sensors import top_by_count
@@ -109,10 +108,10 @@ def lookup_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup requests that find no current value: null keys and keys never updated."""
     requests = read_table(spark, tables_dir, "lookup_keys")
     asked = requests.where(F.col("key").isNotNull()).select("key").distinct()
-    # Only state keys that someone asked for matter; the requests bound their number.
-    known = read_table(spark, tables_dir, "key_values").select("key").where(F.col("key").isNotNull())
-    found = join_small(known, asked, "key", how="left_semi").distinct()
-    missed = join_small(requests, found, "key", how="left_anti")
+    # Repeats go first, within each task, so a hot key meets the joins as one row.
+    known = read_table(spark, tables_dir, "key_values").select("key").where(F.col("key").isNotNull()).distinct()
+    found = known.join(asked, "key", "left_semi")
+    missed = requests.join(found, "key", "left_anti")
     return missed.select(
         "request_id",
         "key",

@@ -9,9 +9,6 @@ from tributary.session import new_run_dir
 from tributary.sources.tables import read_table
 from tributary.streaming.sinks import write_text_lines
 
-# Rule tables are configuration; they become one expression in the plan.
-MAX_RULES = 10_000
-
 
 def sequence_source(spark: SparkSession, first: int, last: int) -> DataFrame:
     """The numbers ``first`` to ``last``, both included, as column ``n``; generated in parallel."""
@@ -23,16 +20,20 @@ def rule_label(n: Column, rules: DataFrame, default: str = "") -> Column:
 
     A divisor of 0 never divides; a rule with no divisors always matches.
     """
-    rows = rules.select("rule_no", "divisors", "label").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} labelling rules")
-    label = F.lit(default)
-    for r in sorted(rows, key=lambda r: r.rule_no, reverse=True):
-        cond = F.lit(True)
-        for d in r.divisors or []:
-            cond = cond & (F.lit(False) if d in (0, None) else (n % F.lit(d) == 0))
-        label = F.when(cond, F.lit(r.label)).otherwise(label)
-    return label
+    # Rule tables are configuration: held as one sorted array, they add one expression however many they are.
+    rows = sorted(rules.select("rule_no", "divisors", "label").collect(), key=lambda r: r.rule_no)
+    if not rows:
+        return F.lit(default)
+    table = F.array(*[
+        F.struct(F.lit(r.label).alias("label"),
+                 F.array(*[F.lit(d).cast("long") for d in r.divisors or []]).cast("array<long>").alias("divisors"))
+        for r in rows])
+
+    def divides(d: Column) -> Column:
+        return F.coalesce(F.when(d != 0, n % d == 0), F.lit(False))
+
+    matching = F.filter(table, lambda rule: F.forall(rule["divisors"], divides))
+    return F.when(F.size(matching) > 0, F.get(matching, F.lit(0))["label"]).otherwise(F.lit(default))
 
 
 def label_by_rules(spark: SparkSession, tables_dir: str, last: int = 100) -> DataFrame:

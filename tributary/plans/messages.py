@@ -59,7 +59,7 @@ def _split_decoded(spark: SparkSession, flagged: DataFrame, name: str) -> DataFr
     )
     out = new_run_dir(spark, name)
     write_split(routed, "route", out)
-    return read_split(spark, out).where(F.col("route") == "decoded")
+    return read_split(spark, out, routed.schema).where(F.col("route") == "decoded")
 
 
 def decode_biz_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,5 +197,6 @@ def encode_event_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     schema = registered(read_table(spark, tables_dir, "schema_registry"), EVENT_LOG_SCHEMA_ID)
     encoded = encode_event_log(read_table(spark, tables_dir, "event_log"), schema, EVENT_LOG_SCHEMA_ID)
     out = new_run_dir(spark, "encode-event-log")
-    write_split(encoded.select(*EVENT_COLUMNS, "reason", "value", "status"), "status", out)
-    return read_split(spark, out).where(F.col("status") == "valid").select("event_id", "event_ts", "value")
+    encoded = encoded.select(*EVENT_COLUMNS, "reason", "value", "status")
+    write_split(encoded, "status", out)
+    return read_split(spark, out, encoded.schema).where(F.col("status") == "valid").select("event_id", "event_ts", "value")

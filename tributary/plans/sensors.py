@@ -243,7 +243,7 @@ def sensor_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     out = new_run_dir(spark, "sensor-quarantine")
     write_split(flagged, "status", out)
-    return read_split(spark, out).select("src_partition", "src_offset", "status", "reason")
+    return read_split(spark, out, flagged.schema).select("src_partition", "src_offset", "status", "reason")
 
 
 def observed_sensor_stream(readings: DataFrame, observation: Observation) -> DataFrame:

@@ -10,20 +10,17 @@ readings.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.time import floor_to, hour_bucket
 from tributary.operators.dedup import distinct_positions
-from tributary.operators.joins import join_small
 from tributary.operators.windows import all_present
 from tributary.sources.tables import read_table
 
 WINDOW_MS = 5_000
 DELAY_MS = 5_000
-# Most batches whose watermarks are held on the driver to place window closings.
-MAX_BATCHES = 1_000_000
+HOUR_MS = 3_600_000
 
 
 def replayed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,9 +30,10 @@ def replayed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.withColumn("window_end_ms", floor_to("reading_ts", WINDOW_MS) + WINDOW_MS)
 
 
-def batch_watermarks(readings: DataFrame) -> DataFrame:
-    """Per batch: considered rows and the watermark before and after it (one row per arrival hour)."""
-    per_batch = readings.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"), F.max("reading_ts").alias("_max"))
+def batch_watermarks(readings: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per batch: considered rows and the watermark before and after it (one row per arrival hour in ``hours``)."""
+    counted = readings.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"), F.max("reading_ts").alias("_max"))
+    per_batch = hours.join(counted, "bucket", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
     upto = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = F.greatest(F.lit(0).cast("long"), F.max(F.col("_max") - DELAY_MS).over(upto))
     with_after = per_batch.withColumn("watermark_after", after)
@@ -45,8 +43,10 @@ def batch_watermarks(readings: DataFrame) -> DataFrame:
 
 def _flagged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     readings = replayed_readings(spark, tables_dir)
-    batches = batch_watermarks(readings)
-    marked = join_small(readings, batches.select("bucket", "watermark_before"), "bucket")
+    hours = read_table(spark, tables_dir, "sensor_readings").select(hour_bucket("arrival_ms").alias("bucket")).distinct()
+    batches = batch_watermarks(readings, hours)
+    # One row per arrival hour.
+    marked = readings.join(F.broadcast(batches.select("bucket", "watermark_before")), "bucket")
     return marked.withColumn("late", F.col("window_end_ms") <= F.col("watermark_before")), batches
 
 
@@ -59,31 +59,34 @@ def sensor_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def closed_windows(windows: DataFrame, batches: DataFrame) -> DataFrame:
+    """How many of ``windows`` each batch closes: those that end in its watermark interval (before, after].
+
+    Windows are counted by end time first. Counts meet the batches hour by
+    hour, except for the first move of the watermark, which starts at 0 and
+    would span half a century of hours.
+    """
+    ends = windows.groupBy("window_end_ms").agg(F.count(F.lit(1)).alias("windows"))
+    moves = batches.where(F.col("watermark_after") > F.col("watermark_before"))
+    first = moves.where("watermark_before = 0").select("bucket", "watermark_after").first()
+    later = moves.where("watermark_before > 0").withColumn("_hour", F.explode(F.sequence(
+        F.floor(F.col("watermark_before") / HOUR_MS), F.floor(F.col("watermark_after") / HOUR_MS))))
+    closed = ends.withColumn("_hour", F.floor(F.col("window_end_ms") / HOUR_MS)).join(later, "_hour").where(
+        (F.col("window_end_ms") > F.col("watermark_before")) & (F.col("window_end_ms") <= F.col("watermark_after"))
+    ).select("bucket", "windows")
+    if first is not None:
+        early = ends.where(F.col("window_end_ms").between(1, first["watermark_after"]))
+        closed = closed.union(early.select(F.lit(first["bucket"]).alias("bucket"), "windows"))
+    return closed.groupBy("bucket").agg(F.sum("windows").alias("windows_closed"))
+
+
 def sensor_watermark_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: rows, late rows dropped, watermark before and after, and windows it closed."""
     marked, batches = _flagged(spark, tables_dir)
     batches = batches.cache()
     dropped = marked.groupBy("bucket").agg(F.count_if("late").alias("dropped"))
-
-    # Each kept window closes in the batch whose watermark interval (before, after] holds its end.
-    moves = batches.where(F.col("watermark_after") > F.col("watermark_before")).select(
-        "bucket", "watermark_before", "watermark_after"
-    ).orderBy("watermark_after").limit(MAX_BATCHES + 1).collect()
-    if len(moves) > MAX_BATCHES:
-        raise ValueError(f"more than {MAX_BATCHES} batches to replay")
-    windows = marked.where(~F.col("late")).select("sensor_id", "window_end_ms").distinct()
-    if moves:
-        edges = [float(moves[0].watermark_before)] + [float(m.watermark_after) for m in moves]
-        splits = [float("-inf"), *edges, float("inf")]
-        located = Bucketizer(splits=splits, inputCol="_probe", outputCol="_slot").transform(
-            windows.withColumn("_probe", F.col("window_end_ms").cast("double") - 0.5)
-        )
-        slot_bucket = F.create_map(*[x for i, m in enumerate(moves) for x in (F.lit(float(i + 1)), F.lit(m.bucket))])
-        closed = located.select(slot_bucket[F.col("_slot")].alias("bucket")).where(F.col("bucket").isNotNull())
-        closed = closed.groupBy("bucket").agg(F.count(F.lit(1)).alias("windows_closed"))
-    else:
-        closed = windows.limit(0).select(F.lit(None).cast("string").alias("bucket"), F.lit(0).cast("long").alias("windows_closed"))
-    out = batches.join(dropped, "bucket", "left").join(F.broadcast(closed), "bucket", "left")
+    closed = closed_windows(marked.where(~F.col("late")).select("sensor_id", "window_end_ms").distinct(), batches)
+    out = batches.join(dropped, "bucket", "left").join(closed, "bucket", "left")
     return out.select(
         "bucket", "rows",
         F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),

@@ -7,22 +7,17 @@ from pyspark.sql import functions as F
 
 from tributary.functions.avro import RecordSchema
 
-# A registry is metadata: the plan holds one decoder per schema, so it must stay small.
-MAX_SCHEMAS = 1000
-
 
 def writer_schemas(registry: DataFrame, subject: str | None = None) -> dict[int, RecordSchema]:
     """Schema id -> parsed record schema, optionally for one subject only.
 
-    The registry is read once on the driver (it is bounded by ``MAX_SCHEMAS``)
-    and becomes part of the plan, like a schema cache: a newly registered
+    The registry is read once on the driver (it is metadata: one row
+    per registered version) and becomes part of the plan, like a schema cache: a newly registered
     version is picked up the next time the plan is built.
     """
     if subject is not None:
         registry = registry.where(F.col("subject") == subject)
-    rows = registry.select("schema_id", "schema_json").limit(MAX_SCHEMAS + 1).collect()
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError(f"more than {MAX_SCHEMAS} schemas in the registry")
+    rows = registry.select("schema_id", "schema_json").collect()
     return {r.schema_id: RecordSchema.parse(r.schema_json) for r in rows}
 
 

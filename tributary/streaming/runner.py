@@ -8,8 +8,6 @@ so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -34,11 +32,13 @@ def read_parquet_stream(
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
-    """Stream table ``name`` of ``tables_dir`` from its first file (a file stream needs a folder)."""
+    """Stream table ``name`` of ``tables_dir`` from its first file, on any storage that Spark reads.
+
+    The path is given as a pattern that only it matches: Spark then lists it
+    itself, and accepts a single file as well as a folder.
+    """
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
-        return read_parquet_stream(spark, path, schema)
-    return read_parquet_stream(spark, os.path.dirname(path), schema, file_glob=os.path.basename(path))
+    return read_parquet_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def run_available_now(writer: DataStreamWriter) -> StreamingQuery:

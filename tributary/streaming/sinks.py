@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_split(df: DataFrame, route_col: str, path: str) -> None:
@@ -13,9 +14,12 @@ def write_split(df: DataFrame, route_col: str, path: str) -> None:
     df.write.mode("errorifexists").partitionBy(route_col).parquet(path)
 
 
-def read_split(spark: SparkSession, path: str) -> DataFrame:
-    """Read back every route written by :func:`write_split`, with the route as a column."""
-    return spark.read.parquet(path)
+def read_split(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back every route written by :func:`write_split`, with the route as a column.
+
+    ``schema`` is that of the DataFrame written; with it an empty one reads back as empty.
+    """
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_text_lines(df: DataFrame, line: str, path: str) -> None:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.joins import join_small
 from tributary.schemas import KEY_VALUES, SENSOR_READINGS
 from tributary.session import new_run_dir
 from tributary.sources.tables import read_table
@@ -103,7 +102,7 @@ def key_value_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_lookup(state: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request whose key is in the state (exact match) with the current value and seq."""
-    found = join_small(state, requests.where(F.col("key").isNotNull()), "key", how="inner")
+    found = state.join(requests.where(F.col("key").isNotNull()), "key")
     return found.select("request_id", "key", "value", "seq")
 
 

@@ -11,12 +11,10 @@ mode). Windows still open after the last slice are not emitted.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.time import HOUR_MS, hour_bucket
+from tributary.functions.time import hour_bucket
 from tributary.operators.windows import all_present
 from tributary.schemas import SENSOR_READINGS
 from tributary.session import new_run_dir
@@ -87,23 +85,20 @@ def arrival_hours(df: DataFrame) -> list[str]:
     return [r.bucket for r in df.select(hour_bucket("arrival_ms").alias("bucket")).distinct().orderBy("bucket").collect()]
 
 
-def bucket_start_ms(bucket: str) -> int:
-    """Epoch ms at the start of a ``yyyy-MM-dd--HH`` UTC bucket."""
-    t = dt.datetime.strptime(bucket, "%Y-%m-%d--%H").replace(tzinfo=dt.timezone.utc)
-    return int(t.timestamp()) * 1000
-
-
 def sensor_window_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay sensor readings hour by hour of arrival through the streaming average; return emitted windows."""
     readings = read_table(spark, tables_dir, "sensor_readings")
     run = new_run_dir(spark, "sensor-window-average")
     inbox, out, checkpoint = f"{run}/inbox", f"{run}/out", f"{run}/checkpoint"
+    # One pass sorts the table into a folder per hour, which is then all that is read for that hour.
+    hours = f"{run}/hours"
+    readings.withColumn("bucket", hour_bucket("arrival_ms")).write.partitionBy("bucket").parquet(hours)
+    emitted = windowed_average_stream(readings).schema
+    write_batch(spark.createDataFrame([], emitted), out, "windows", -1, "parquet")
     for bucket in arrival_hours(readings):
-        start = bucket_start_ms(bucket)
-        in_hour = (F.col("arrival_ms") >= start) & (F.col("arrival_ms") < start + HOUR_MS)
-        deliver(readings.where(in_hour), inbox, bucket)
+        deliver(spark.read.schema(SENSOR_READINGS).parquet(f"{hours}/bucket={bucket}"), inbox, bucket)
         run_window_average(spark, inbox, out, checkpoint)
-    return spark.read.parquet(f"{out}/windows").select("sensor_id", "window_end_ms", "temperature", "reading_count")
+    return spark.read.schema(emitted).parquet(f"{out}/windows").select(*emitted.names)
 
 
 SENSOR_WINDOW_AVERAGE_JOB_SQL = """
