@@ -103,7 +103,7 @@ class Views:
 
 def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> Views:
     """Fit both views on labelled rows and a pool that they label for each other."""
-    held = np.arange(len(good)) % 4 == 3
+    held = np.random.default_rng(3).permutation(len(good)) % 4 == 3
     taught: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
     weights: list[np.ndarray] = []
     for turn in range(ROUNDS + 1):

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from functools import lru_cache
 from typing import Any
 
-MEMO_PIECES = 600_000
+MEMO_PIECES = 300_000
 #: Longer pieces are encoded each time, not remembered.
 MEMO_PIECE_LENGTH = 64
 
