@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.frames import ids_and_texts, read_documents
+from tributary.llm.frames import ids_and_texts, in_slices, read_documents
 from tributary.session import new_run_dir
 
 LENGTH = 50
@@ -126,7 +126,7 @@ def _deal(splitters: np.ndarray):
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
-            for batch in batches:
+            for batch in in_slices(batches, 2000):
                 parts = [_suffixes(text.as_py().encode(), doc_id) for doc_id, text in
                          zip(batch.column("doc_id").to_pylist(), batch.column("text"))]
                 if not sum(map(len, parts)):
@@ -170,7 +170,7 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around each place listed for a text, filled up with zeros beyond its edges, and how far they are real."""
-    for batch in batches:
+    for batch in in_slices(batches):
         for doc_id, text, places in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "text", "places")]):
             data = bytes(BEFORE) + text.encode() + bytes(LENGTH)
             at = [p["start"] for p in places]
@@ -257,7 +257,7 @@ def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = []
         for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
             data = text.as_py().encode()
