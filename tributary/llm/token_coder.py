@@ -20,6 +20,8 @@ import numpy as np
 LANE_LENGTH = 192
 TOTAL_BITS, COUNT_BITS = 24, 20
 LEVELS = 8
+#: Most that both predictions may take; the rest leaves every id an interval, as it exceeds 2**(COUNT_BITS - TOTAL_BITS).
+MOST_SHARE = 0.93
 PAIR_BITS = 18
 LOW_BITS = np.uint64((1 << 32) - 1)
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
@@ -51,9 +53,9 @@ class Mixture:
         one, two = self.last, self.pair
         self.guess1, self.guess2 = self.follows[0][one], self.follows[1][two]
         self.level1, self.level2 = self.trust[0][one], self.trust[1][two]
-        chance = self.right / self.tried * 0.94
+        chance = self.right / self.tried * MOST_SHARE
         share2 = chance[1][self.level2]
-        share1 = chance[0][self.level1] * (0.94 - share2)
+        share1 = chance[0][self.level1] * (MOST_SHARE - share2)
         same = self.guess1 == self.guess2
         whole = float(1 << TOTAL_BITS)
         self.mass2 = (np.where(same, share1 + share2, share2) * whole).astype(np.uint64)
