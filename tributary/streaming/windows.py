@@ -1,16 +1,19 @@
 """Streaming tumbling-window averages with an event-time watermark.
 
 The job runs once per arrival slice (an hour of arrivals) with
-``availableNow``. Each run processes the slice in one batch and then, if the
-watermark moved, a batch with no data that closes the windows it passed. So
-the watermark in force when a slice starts is the largest event time of all
-earlier slices minus the delay: a row whose window ends at or before it is
-dropped as late, and every window is emitted once, when it closes (append
-mode). Windows still open after the last slice are not emitted.
+``availableNow`` and processes the slice in one batch. The watermark in force
+when a slice starts is the largest event time of all earlier slices minus the
+delay: a row whose window ends at or before it is dropped as late, and every
+window is emitted once, when it closes (append mode). The last run adds a
+batch without data, which closes the windows that the last slice's watermark
+passed. Windows still open after that are not emitted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +65,33 @@ def window_line() -> F.Column:
     )
 
 
-def run_window_average(spark: SparkSession, inbox: str, out: str, checkpoint: str) -> None:
-    """One incremental run: new files of ``inbox`` in, closed windows out (Parquet and text lines)."""
+@contextmanager
+def late_by_current_watermark(spark: SparkSession, closing: bool) -> Iterator[None]:
+    """Queries started inside judge a batch's rows by the watermark at its start.
+
+    Spark's default judges them by the watermark one batch older, to let one
+    windowed aggregate feed another; no query here does. With ``closing``, a
+    batch without data follows whenever the watermark has moved.
+    """
+    wanted = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(closing).lower(),
+    }
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def run_window_average(spark: SparkSession, inbox: str, out: str, checkpoint: str, closing: bool = True) -> None:
+    """One incremental run: new files of ``inbox`` in, closed windows out (Parquet and text lines).
+
+    Without ``closing``, windows that this run's own rows close are emitted by the next run.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -77,7 +105,8 @@ def run_window_average(spark: SparkSession, inbox: str, out: str, checkpoint: st
 
     stream = windowed_average_stream(read_parquet_stream(spark, inbox, SENSOR_READINGS))
     writer = stream.writeStream.outputMode("append").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    run_available_now(writer)
+    with late_by_current_watermark(spark, closing):
+        run_available_now(writer)
 
 
 def arrival_hours(df: DataFrame) -> list[str]:
@@ -95,9 +124,10 @@ def sensor_window_average_job(spark: SparkSession, tables_dir: str) -> DataFrame
     readings.withColumn("bucket", hour_bucket("arrival_ms")).write.partitionBy("bucket").parquet(hours)
     emitted = windowed_average_stream(readings).schema
     write_batch(spark.createDataFrame([], emitted), out, "windows", -1, "parquet")
-    for bucket in arrival_hours(readings):
+    buckets = arrival_hours(readings)
+    for bucket in buckets:
         deliver(spark.read.schema(SENSOR_READINGS).parquet(f"{hours}/bucket={bucket}"), inbox, bucket)
-        run_window_average(spark, inbox, out, checkpoint)
+        run_window_average(spark, inbox, out, checkpoint, closing=bucket == buckets[-1])
     return spark.read.schema(emitted).parquet(f"{out}/windows").select(*emitted.names)
 
 
