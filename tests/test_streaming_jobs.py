@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.functions.avro import RecordSchema, decode_frames
+from tributary.schemas import EVENT_LOG
 from tributary.streaming import fan_out, landing, state, topics
+from tributary.streaming.runner import read_table_stream
 from tests.conftest import assert_same_rows, duck, rows_of_spark, tables_dir
 
 SCALE = "odd"
@@ -36,8 +38,26 @@ def test_manifest_lists_committed_files(spark):
     assert len({r.file_path for r in m}) == len(m)
 
 
-def test_fan_out_survives_failure_between_routes(spark):
-    got = fan_out.event_log_fan_out_job(spark, tables_dir(SCALE)).cache()
+def test_fan_out_reaches_every_zone(spark):
+    got = fan_out.event_log_fan_out_job(spark, tables_dir(SCALE))
+    n = duck(SCALE).execute("select count(*) from event_log").fetchone()[0]
+    assert dict(got.groupBy("route").count().collect()) == {"validated": n, "raw": n, "text": n}
+
+
+def test_fan_out_survives_failure_between_routes(spark, tmp_path):
+    routes, root, checkpoint = fan_out.event_routes(), str(tmp_path / "zones"), str(tmp_path / "checkpoint")
+
+    def broken(batch):
+        raise RuntimeError("this zone is down")
+
+    def stream():
+        return read_table_stream(spark, tables_dir(SCALE), "event_log", EVENT_LOG)
+
+    with pytest.raises(Exception, match="this zone is down"):
+        fan_out.fan_out(stream(), routes | {"raw": (broken, "parquet")}, root, checkpoint)
+    assert os.path.isdir(f"{root}/validated") and not os.path.exists(f"{root}/raw")
+    fan_out.fan_out(stream(), routes, root, checkpoint)
+    got = fan_out.read_routes(spark, root).cache()
     n = duck(SCALE).execute("select count(*) from event_log").fetchone()[0]
     counts = dict(got.groupBy("route").count().collect())
     assert counts == {"validated": n, "raw": n, "text": n}

@@ -19,11 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tributary.plans.event_log import event_json
 from tributary.schemas import EVENT_LOG
 from tributary.session import new_run_dir
-from tributary.sources.tables import read_table
-from tributary.streaming.replay import deliver
-from tributary.streaming.runner import read_parquet_stream, run_available_now
-
-INJECTED_STOP = "stopped on request after route"
+from tributary.streaming.runner import read_table_stream, run_available_now
 
 # A route: how to shape a batch, and the format to write it in.
 Route = tuple[Callable[[DataFrame], DataFrame], str]
@@ -39,23 +35,14 @@ def fan_out(
     routes: Mapping[str, Route],
     root: str,
     checkpoint: str,
-    fail_after: str | None = None,
 ) -> None:
-    """Write every row of ``stream`` to every route under ``root``, then stop.
-
-    ``fail_after`` names a route after whose write the first batch fails
-    once, to exercise recovery.
-    """
-    failed: set[int] = set()
+    """Write every row of ``stream`` to every route under ``root``, then stop."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             for name, (shape, fmt) in routes.items():
                 write_batch(shape(batch), root, name, batch_id, fmt)
-                if name == fail_after and batch_id not in failed:
-                    failed.add(batch_id)
-                    raise RuntimeError(f"{INJECTED_STOP} {name} of batch {batch_id}")
         finally:
             batch.unpersist()
 
@@ -92,15 +79,8 @@ def read_routes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_log_fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fan the event log out to three zones, failing once after the first route and resuming."""
+    """Stream the event log to three zones and read them back, tagged by route."""
     run = new_run_dir(spark, "event-log-fan-out")
-    inbox, root, checkpoint = f"{run}/inbox", f"{run}/zones", f"{run}/checkpoint"
-    deliver(read_table(spark, tables_dir, "event_log"), inbox, "part-1")
-    stream = read_parquet_stream(spark, inbox, EVENT_LOG)
-    try:
-        fan_out(stream, event_routes(), root, checkpoint, fail_after="validated")
-    except Exception as error:
-        if INJECTED_STOP not in str(error):
-            raise
-    fan_out(read_parquet_stream(spark, inbox, EVENT_LOG), event_routes(), root, checkpoint)
+    root = f"{run}/zones"
+    fan_out(read_table_stream(spark, tables_dir, "event_log", EVENT_LOG), event_routes(), root, f"{run}/checkpoint")
     return read_routes(spark, root)
