@@ -19,14 +19,19 @@ import numpy as np
 #: Ids of a lane; more lanes run faster, longer ones learn a little better.
 LANE_LENGTH = 192
 TOTAL_BITS, COUNT_BITS = 24, 20
-LEVELS = 8
+LEVEL_BITS = 3
+LEVELS = 1 << LEVEL_BITS
 #: Most that both predictions may take; the rest leaves every id an interval, as it exceeds 2**(COUNT_BITS - TOTAL_BITS).
 MOST_SHARE = 0.93
 PAIR_BITS = 18
-LOW_BITS = np.uint64((1 << 32) - 1)
-TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
+#: How much the ids seen must grow before their counts are cumulated anew.
+REFRESH = 1.15
+#: The level after a prediction that was wrong or right, by twice the level plus the outcome.
+NEXT_LEVEL = np.array([after for level in range(LEVELS) for after in (level >> 1, min(level + 1, LEVELS - 1))])
+WORD = np.uint64(32)
+NARROW = np.uint64(1 << 32)
 HEADER = struct.Struct("<4sIIII")
-MAGIC = b"TKB1"
+MAGIC = b"TKB2"
 
 
 class Mixture:
@@ -35,73 +40,77 @@ class Mixture:
     def __init__(self, lanes: int, vocabulary: int):
         self.vocabulary = vocabulary
         self.counts = np.zeros(vocabulary, np.int64)
-        self.last = np.zeros(lanes, np.int64)
-        self.pair = np.zeros(lanes, np.int64)
-        self.follows = [np.zeros(vocabulary, np.int64), np.zeros(1 << PAIR_BITS, np.int64)]
-        self.trust = [np.zeros(vocabulary, np.int8), np.zeros(1 << PAIR_BITS, np.int8)]
-        self.right = np.ones((2, LEVELS))
-        self.tried = np.full((2, LEVELS), 4.0)
+        self.uncounted: list[np.ndarray] = []
         self.seen, self.refreshed = 0, -1
+        # What each order goes by, and for each such context the expected id and how far to trust it.
+        self.contexts = [np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)]
+        self.expected = [np.zeros(vocabulary, np.int64), np.zeros(1 << PAIR_BITS, np.int64)]
+        self.outcomes = np.tile([3.0, 1.0], (2, LEVELS))
 
     def predict(self) -> None:
         """Set the guesses of both orders, their shares of the interval, and the cumulated order-0 counts."""
-        if self.seen > 1.05 * self.refreshed:
+        if self.seen > REFRESH * self.refreshed:
+            if self.uncounted:
+                self.counts += np.bincount(np.concatenate(self.uncounted), minlength=self.vocabulary)
+                self.uncounted = []
             spread = (self.counts * ((1 << COUNT_BITS) - self.vocabulary)) // max(self.seen, 1) + 1
             self.cumulated = np.zeros(self.vocabulary + 1, np.uint64)
             np.cumsum(spread, out=self.cumulated[1:], dtype=np.uint64)
             self.refreshed = self.seen
-        one, two = self.last, self.pair
-        self.guess1, self.guess2 = self.follows[0][one], self.follows[1][two]
-        self.level1, self.level2 = self.trust[0][one], self.trust[1][two]
-        chance = self.right / self.tried * MOST_SHARE
-        share2 = chance[1][self.level2]
-        share1 = chance[0][self.level1] * (MOST_SHARE - share2)
-        same = self.guess1 == self.guess2
-        whole = float(1 << TOTAL_BITS)
-        self.mass2 = (np.where(same, share1 + share2, share2) * whole).astype(np.uint64)
-        self.mass1 = (np.where(same, 0.0, share1) * whole).astype(np.uint64)
-        self.mass0 = np.uint64(1 << TOTAL_BITS) - self.mass1 - self.mass2
+        known = [table.take(at) for table, at in zip(self.expected, self.contexts)]
+        self.guesses = [k >> LEVEL_BITS for k in known]
+        self.levels = [k & (LEVELS - 1) for k in known]
+        wrong, right = self.outcomes[:, 0::2], self.outcomes[:, 1::2]
+        chance = MOST_SHARE * right / (right + wrong)
+        shares1 = np.outer(MOST_SHARE - chance[1], chance[0]).ravel()
+        masses1, masses2 = ((share * (1 << TOTAL_BITS)).astype(np.uint64) + np.uint64(1) for share in (shares1, chance[1]))
+        self.mass1 = masses1.take(self.levels[1] * LEVELS + self.levels[0])
+        self.mass2 = masses2.take(self.levels[1])
+        self.guessed = self.mass1 + self.mass2
+        # Where both orders expect the same id, it gets both shares.
+        np.copyto(self.mass2, self.guessed, where=self.guesses[0] == self.guesses[1])
+        self.mass0 = np.uint64(1 << TOTAL_BITS) - self.guessed
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the interval of each lane's id."""
-        low = (self.cumulated[ids] * self.mass0) >> np.uint64(COUNT_BITS)
-        high = (self.cumulated[ids + 1] * self.mass0) >> np.uint64(COUNT_BITS)
-        start, width = self.mass2 + self.mass1 + low, high - low
-        hit1 = (ids == self.guess1) & (self.mass1 > 0)
-        hit2 = (ids == self.guess2) & (self.mass2 > 0)
-        start, width = np.where(hit1, self.mass2, start), np.where(hit1, self.mass1, width)
-        return np.where(hit2, np.uint64(0), start), np.where(hit2, self.mass2, width)
+        low = (self.cumulated.take(ids) * self.mass0) >> np.uint64(COUNT_BITS)
+        width = ((self.cumulated.take(ids + 1) * self.mass0) >> np.uint64(COUNT_BITS)) - low
+        start = self.guessed + low
+        hit1, hit2 = (guess == ids for guess in self.guesses)
+        np.copyto(start, self.mass2, where=hit1)
+        np.copyto(width, self.mass1, where=hit1)
+        np.copyto(start, np.uint64(0), where=hit2)
+        np.copyto(width, self.mass2, where=hit2)
+        return start, width
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's ``value``."""
-        ids = np.where(value < self.mass2, self.guess2, self.guess1)
-        other = np.flatnonzero(value >= self.mass2 + self.mass1)
-        rest = value[other] - self.mass2[other] - self.mass1[other]
+        ids = np.where(value < self.mass2, self.guesses[1], self.guesses[0])
+        other = np.flatnonzero(value >= self.guessed)
+        rest = value[other] - self.guessed[other]
         count = (((rest + np.uint64(1)) << np.uint64(COUNT_BITS)) - np.uint64(1)) // self.mass0[other]
         ids[other] = np.minimum(np.searchsorted(self.cumulated, count, "right") - 1, self.vocabulary - 1)
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        self.counts += np.bincount(ids, minlength=self.vocabulary)
+        self.uncounted.append(ids)
         self.seen += len(ids)
-        for order, (at, guess, level) in enumerate((
-                (self.last, self.guess1, self.level1), (self.pair, self.guess2, self.level2))):
-            right = guess == ids
-            self.tried[order] += np.bincount(level, minlength=LEVELS)
-            self.right[order] += np.bincount(level[right], minlength=LEVELS)
-            self.trust[order][at] = np.where(right, np.minimum(level + 1, LEVELS - 1), level >> 1)
-            self.follows[order][at] = np.where(right | (level < 2), ids, guess)
-        self.pair = ((self.last * 0x9E3779B1) ^ (ids * 0x85EBCA6B)) >> 7 & ((1 << PAIR_BITS) - 1)
-        self.last = ids
-
-
-def _settled(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lanes whose upper 16 bits are final, and the spans, cut where a narrow one straddles a boundary."""
-    final = (low ^ (low + span)) < TOP
-    narrow = ~final & (span < BOTTOM)
-    if narrow.any():
-        span = np.where(narrow, (~low + np.uint64(1)) & LOW_BITS, span)
-    return final | narrow, span
+        for order in (0, 1):
+            guess, level = self.guesses[order], self.levels[order]
+            outcome = 2 * level + (guess == ids)
+            self.outcomes[order] += np.bincount(outcome, minlength=2 * LEVELS)
+            kept = np.where(level < 2, ids, guess)
+            self.expected[order][self.contexts[order]] = kept * LEVELS + NEXT_LEVEL.take(outcome)
+        pair = (self.contexts[0] * 0x9E3779B1) ^ (ids * 0x85EBCA6B)
+        self.contexts = [ids, (pair >> 7) & ((1 << PAIR_BITS) - 1)]
+
+
+def _carry(words: np.ndarray, lanes: np.ndarray, last: np.ndarray) -> None:
+    """Add one to the number that each lane's words up to ``last`` spell."""
+    while len(lanes):
+        words[lanes, last] += np.uint32(1)
+        over = words[lanes, last] == 0
+        lanes, last = lanes[over], last[over] - 1
 
 
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -114,32 +123,30 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     steps = -(-len(ids) // lanes)
     table = np.zeros(lanes * steps, np.int64)
     table[:len(ids)] = ids
-    columns = np.ascontiguousarray(table.reshape(lanes, steps).T)
     model = Mixture(lanes, vocabulary)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
-    words = np.zeros((lanes, 4 * steps + 8), np.uint16)
+    words = np.zeros((lanes, steps + 2), np.uint32)
     used = np.zeros(lanes, np.int64)
-    for column in columns:
+    for column in np.ascontiguousarray(table.reshape(lanes, steps).T):
         model.predict()
         start, width = model.interval(column)
         span >>= np.uint64(TOTAL_BITS)
-        low += start * span
+        start *= span
+        low += start
         span *= width
-        while True:
-            moved, span = _settled(low, span)
-            at = np.flatnonzero(moved)
-            if not len(at):
-                break
-            words[at, used[at]] = low[at] >> np.uint64(48)
-            used[at] += 1
-            low[at] <<= np.uint64(16)
-            span[at] <<= np.uint64(16)
+        over = np.flatnonzero(low < start)
+        _carry(words, over, used[over] - 1)
+        at = np.flatnonzero(span < NARROW)
+        words[at, used[at]] = low[at] >> WORD
+        used[at] += 1
+        low[at] <<= WORD
+        span[at] <<= WORD
         model.learn(column)
-    for shift in (48, 32, 16, 0):
-        words[np.arange(lanes), used] = (low >> np.uint64(shift)) & np.uint64(0xFFFF)
+    for half in (low >> WORD, low & (NARROW - np.uint64(1))):
+        words[np.arange(lanes), used] = half
         used += 1
     body = words[np.arange(words.shape[1]) < used[:, None]]
-    return head + used.astype("<u2").tobytes() + body.astype("<u2").tobytes()
+    return head + used.astype("<u2").tobytes() + body.astype("<u4").tobytes()
 
 
 def decode_block(block: bytes) -> np.ndarray:
@@ -151,33 +158,26 @@ def decode_block(block: bytes) -> np.ndarray:
         return np.zeros(0, np.int64)
     steps = -(-size // lanes)
     used = np.frombuffer(block, "<u2", lanes, HEADER.size).astype(np.int64)
-    words = np.frombuffer(block, "<u2", offset=HEADER.size + 2 * lanes).astype(np.uint64)
-    words = np.concatenate([words, np.zeros(4, np.uint64)])
+    words = np.frombuffer(block, "<u4", offset=HEADER.size + 2 * lanes).astype(np.uint64)
     at = np.cumsum(used) - used
-    code = np.zeros(lanes, np.uint64)
-    for _ in range(4):
-        code = (code << np.uint64(16)) | words[at]
-        at += 1
+    # How far each lane's number lies above the start of its interval.
+    above = (words[at] << WORD) | words[at + 1]
+    at += 2
     model = Mixture(lanes, vocabulary)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
+    span = np.full(lanes, ~np.uint64(0))
     found = np.zeros((steps, lanes), np.int64)
     for step in range(steps):
         model.predict()
         span >>= np.uint64(TOTAL_BITS)
-        value = np.minimum((code - low) // span, np.uint64((1 << TOTAL_BITS) - 1))
-        ids = found[step] = model.find(value)
+        ids = found[step] = model.find(np.minimum(above // span, np.uint64((1 << TOTAL_BITS) - 1)))
         start, width = model.interval(ids)
-        low += start * span
+        above -= start * span
         span *= width
-        while True:
-            moved, span = _settled(low, span)
-            lane = np.flatnonzero(moved)
-            if not len(lane):
-                break
-            code[lane] = (code[lane] << np.uint64(16)) | words[at[lane]]
-            at[lane] += 1
-            low[lane] <<= np.uint64(16)
-            span[lane] <<= np.uint64(16)
+        lane = np.flatnonzero(span < NARROW)
+        # A damaged block may ask for more words than there are; its checksum then tells.
+        above[lane] = (above[lane] << WORD) | words.take(at[lane], mode="clip")
+        at[lane] += 1
+        span[lane] <<= WORD
         model.learn(ids)
     ids = found.T.reshape(-1)[:size]
     if zlib.crc32(ids.astype("<u4")) != checksum:

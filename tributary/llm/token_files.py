@@ -31,7 +31,8 @@ BLOCK_IDS = 1_000_000
 
 #: White space as the tokenizer sees it. Its tokens may begin with white space but never run into any.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: It also parts letters from stops, so a word is one piece whether or not stops follow it.
+PIECE = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,]*(?:[{SPACE}]|\\Z))|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 BLOCK = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()),
                    ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("payload", pa.binary())])

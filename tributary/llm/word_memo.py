@@ -3,7 +3,8 @@
 A tokenizer whose tokens never reach across white space gives the same result
 for a text as for its pieces. Words repeat so often that looking pieces up is
 many times faster than encoding them anew. The memo belongs to one Python
-worker and starts afresh when it is full, so memory stays bounded.
+worker. When it is full, only the pieces met since it was last full stay, so
+memory is bounded and frequent words are kept.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from collections.abc import Callable
 from functools import lru_cache
 from typing import Any
 
-MEMO_PIECES = 300_000
+#: Pieces of the newer half of a memo; the older half holds as many at most.
+MEMO_PIECES = 500_000
 #: Longer pieces are encoded each time, not remembered.
 MEMO_PIECE_LENGTH = 64
 
@@ -48,11 +50,15 @@ class PieceMemo(dict):
     def __init__(self, encode: Callable[[Any], Any]):
         super().__init__()
         self.encode = encode
+        self.older: dict[Any, Any] = {}
 
     def __missing__(self, piece):
-        made = self.encode(piece)
+        made = self.older.pop(piece, None)
+        if made is None:
+            made = self.encode(piece)
         if len(piece) <= MEMO_PIECE_LENGTH:
             if len(self) >= MEMO_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = made
         return made
