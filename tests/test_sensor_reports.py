@@ -19,3 +19,12 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, scale, query, sql):
     assert_same_rows(query(spark, tables_dir(scale)), duck(scale), sql)
+
+
+@pytest.mark.parametrize("query", [sensors.sensor_hourly_average, sensors.sensor_temperature_quantiles_approx])
+def test_busy_sensor_hour_is_not_gathered_in_one_task(spark, query):
+    plan = query(spark, tables_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Raw rows are dealt by position too; only partial aggregates meet by sensor and hour.
+    assert "REPARTITION" not in plan
+    assert "src_offset" in exchanges[-1]

@@ -32,7 +32,9 @@ def usable_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _windowed_average(spark: SparkSession, tables_dir: str, size_ms: int) -> DataFrame:
     r = usable_readings(spark, tables_dir).withColumn("window_end_ms", floor_to("reading_ts", size_ms) + size_ms)
-    r = distinct_positions_within(r, ["sensor_id", "window_end_ms"])
+    group = ["sensor_id", "window_end_ms"]
+    # A busy sensor's long window may hold much of the table, so its rows are spread by position.
+    r = distinct_positions_within(r, group) if size_ms <= MINUTE_MS else distinct_positions(r, [*group, *SENSOR_POSITION])
     return window_average(r, "sensor_id", "reading_ts", "temperature", size_ms)
 
 
@@ -198,7 +200,7 @@ SENSOR_READINGS_DEDUP_SQL = "SELECT DISTINCT * FROM sensor_readings"
 def sensor_temperature_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p95 and p99 temperature per sensor and hour (rank error well under 1%)."""
     r = usable_readings(spark, tables_dir).withColumn("hour_start_ms", floor_to("reading_ts", HOUR_MS))
-    r = distinct_positions_within(r, ["sensor_id", "hour_start_ms"])
+    r = distinct_positions(r, ["sensor_id", "hour_start_ms", *SENSOR_POSITION])
     q = F.percentile_approx("temperature", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     agg = r.groupBy("sensor_id", "hour_start_ms").agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
     return agg.select(
