@@ -37,9 +37,24 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
+#: What can stand between the lines of a key: line ends, also escaped ones, and marks of comments and quotes.
+KEY_GAP = r"""(?:[\s>#*"',;+/]|\\+[nrt])*+"""
+#: No more text in this line.
+LINE_END = r"""(?![\x20\t]*+[^\s\\"',;])"""
+#: A key without its end line: headers of encrypted keys, base64 lines, and a shorter last one.
+CUT_OFF_KEY = (
+    rf"(?:(?:{KEY_GAP}(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)*+"
+    rf"(?:{KEY_GAP}(?:[A-Za-z0-9+/=]{{40,}}+|[A-Za-z0-9+/=]{{16,}}+{LINE_END}))++"
+    rf"(?:{KEY_GAP}[A-Za-z0-9+/=]++{LINE_END})?+)?+")
+#: A key reaches to its end line, unless another block begins or ends before that.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|{CUT_OFF_KEY})")
+
 #: Published token formats of common services.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("github", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[0-9A-Za-z_-]{35}"),
