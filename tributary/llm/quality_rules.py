@@ -15,13 +15,27 @@ from pyspark.sql import functions as F
 
 from tributary.llm.frames import WORD_GAP, once, read_documents
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
+#: Frequent function words of English, German, French and Spanish, which often stand in one text.
+WESTERN_WORDS = (
     "a and are as at be by for from in is it of on that the this to was with "
     "das dem den der die ein eine für im ist mit nicht und von zu "
     "dans de des du est et la le les pas pour que un une "
     "con del el en las los no para por se y"
 ).split()
+#: Frequent function words by language code.
+STOP_WORDS = {
+    **dict.fromkeys(("en", "de", "fr", "es"), WESTERN_WORDS),
+    "ar": "أن إلى التي الذي على عن في كان لا ما من هذا هذه هو و".split(),
+    "cs": "a do je na o se s to v z za že".split(),
+    "el": "από για δεν είναι η θα και με να ο οι που σε στην στο τα την της το του των".split(),
+    "it": "che con da del della di e gli i il in la le non per si sono un una è".split(),
+    "nl": "dat de die een en het in is met niet op te van voor zijn".split(),
+    "pl": "do i jest na nie o od po się to w z za że".split(),
+    "pt": "a as com da de do e em não o os para por que se um uma é".split(),
+    "ru": "а в для и из к как на не но о он от по с что это я".split(),
+    "sv": "att av de den det en ett för i inte med och på som till är".split(),
+    "tr": "bir bu da daha de değil gibi için ile olarak ve çok".split(),
+}
 
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
@@ -79,8 +93,25 @@ def _covered_words(positions: Column) -> Column:
     return once(positions, covered)
 
 
-def measures(text: Column) -> Column:
-    """All measures of ``text`` as one struct of longs. A null text counts as empty: all are 0."""
+def _stop_words(lang: Column) -> Column:
+    """The stop words of a language, those of all languages if it is not known, or null if it has no list."""
+    code = F.lower(F.regexp_extract(lang, "^[A-Za-z]*", 0))
+    listed = F.when(F.coalesce(code, F.lit("")) == "", F.array(*map(F.lit, sorted(set().union(*STOP_WORDS.values())))))
+    for words in {id(w): w for w in STOP_WORDS.values()}.values():
+        codes = [c for c, w in STOP_WORDS.items() if w is words]
+        listed = listed.when(code.isin(codes), F.array(*map(F.lit, words)))
+    return listed
+
+
+def _language(documents: DataFrame) -> Column:
+    return (documents["lang"] if "lang" in documents.columns else F.lit(None)).cast("string")
+
+
+def measures(text: Column, lang: Column) -> Column:
+    """All measures of ``text`` as one struct of longs. A null text counts as empty: all are 0.
+
+    ``n_stop_words`` is null for a language without a list.
+    """
     text = F.coalesce(text, F.lit(""))
 
     def measured(words: Column, lines: Column) -> Column:
@@ -91,7 +122,7 @@ def measures(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _covered_words(_repeated_positions(words)),
             "n_exclamations": F.regexp_count(text, F.lit("!+")),
-            "n_stop_words": F.size(F.array_intersect(words, F.array(*map(F.lit, STOP_WORDS)))),
+            "n_stop_words": F.array_size(F.array_intersect(words, _stop_words(lang))),
             "n_lines": F.size(lines),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in values.items()])
@@ -107,22 +138,23 @@ def base_failed(found: Column) -> Column:
 
 
 def passes(found: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The threshold table as one Boolean expression over the struct ``found``."""
+    """The threshold table as one Boolean expression over the struct ``found``; a null measure breaks no rule."""
     verdict = F.lit(True)
     for rule in rules:
         value = found[rule.measure]
         if rule.per:
             value = value / F.greatest(found[rule.per], F.lit(1))
         if rule.least is not None:
-            verdict = verdict & (value >= rule.least)
+            verdict = verdict & F.coalesce(value >= rule.least, F.lit(True))
         if rule.most is not None:
-            verdict = verdict & (value <= rule.most)
+            verdict = verdict & F.coalesce(value <= rule.most, F.lit(True))
     return verdict
 
 
 def keep_good_documents(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows of ``documents`` whose text passes the base checks and every rule, columns unchanged."""
-    return documents.where(once(measures(documents[text_column]), lambda m: ~base_failed(m) & passes(m)))
+    found = measures(documents[text_column], _language(documents))
+    return documents.where(once(found, lambda m: ~base_failed(m) & passes(m)))
 
 
 def rate_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -133,7 +165,7 @@ def rate_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     found = F.col("found")
     return documents.select(
-        documents[id_column].alias("doc_id"), measures(documents[text_column]).alias("found")
+        documents[id_column].alias("doc_id"), measures(documents[text_column], _language(documents)).alias("found")
     ).select("doc_id", "found.*", base_failed(found).alias("base_failed"), (~base_failed(found) & passes(found)).alias("kept"))
 
 
