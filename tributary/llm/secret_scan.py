@@ -9,6 +9,7 @@ Everything runs as built-in expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -16,7 +17,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.frames import free_name, read_documents
+from tributary.llm.frames import free_name, once, read_documents
 from tributary.llm.trigram_queries import trigram_query
 
 
@@ -64,6 +65,8 @@ FORMAT_RULES = (
 
 RULES = BASE_RULES + FORMAT_RULES
 SPAN = "struct<start:int,kind:int,end:int>"
+#: Matches of a text that are handled together.
+BLOCK = 256
 
 
 def postings(texts: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
@@ -91,6 +94,22 @@ def candidates(index: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataF
     return gathered.select("doc_id", possible.alias("rules")).where(F.size("rules") > 0)
 
 
+def _in_blocks(items: Column) -> Column:
+    """``items`` as an array of arrays of at most BLOCK items.
+
+    Built-in functions append to an array by copying it. Walking a text's
+    matches block by block bounds that copy, however many there are.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+    return F.transform(starts, lambda start: F.slice(items, start, BLOCK))
+
+
+def _running(blocks: Column, first: Column, after: Callable[[Column, Column], Column]) -> Column:
+    """What ``after`` makes of ``first`` before each of ``blocks``, and after the last."""
+    return F.aggregate(blocks, F.array(first), lambda seen, block: F.array_append(
+        seen, after(F.element_at(seen, F.lit(-1)), block)))
+
+
 def _matches(text: Column, kind: int, rule: SecretRule) -> Column:
     """Spans of the rule's matches, in code points: what lies between matches gives their positions."""
     pieces = F.zip_with(
@@ -98,6 +117,9 @@ def _matches(text: Column, kind: int, rule: SecretRule) -> Column:
         lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("found")))
     pieces = F.filter(pieces, lambda p: p["found"].isNotNull())
 
+    def beyond(at: Column, piece: Column) -> Column:
+        return at + piece["gap"] + F.length(piece["found"])
+
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + piece["gap"]
         end = start + F.length(piece["found"])
@@ -107,8 +129,14 @@ def _matches(text: Column, kind: int, rule: SecretRule) -> Column:
         spans = F.when(F.length(value) >= rule.least, F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(pieces, start, add, lambda state: state["spans"])
+    def spans(blocks: Column, starts: Column) -> Column:
+        none = F.array().cast(f"array<{SPAN}>")
+        return F.flatten(F.transform(blocks, lambda block, k: F.aggregate(
+            block, F.struct(F.get(starts, k).alias("at"), none.alias("spans")), add, lambda state: state["spans"])))
+
+    return once(pieces, lambda found: once(_in_blocks(found), lambda blocks: once(
+        _running(blocks, F.lit(0), lambda at, block: F.aggregate(block, at, beyond)),
+        lambda starts: spans(blocks, starts))))
 
 
 def add_secret_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -147,8 +175,10 @@ def scan_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
         return F.array_join(F.transform(column, lambda s: F.concat_ws(
             ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{r.kind}")
-              for k, r in enumerate(BASE_RULES)]
+    def number(kind: int) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(k).alias(f"n_{r.kind}") for k, r in enumerate(BASE_RULES)]
     base = listed(F.filter(spans, lambda s: s["kind"] < len(BASE_RULES)))
     return scanned.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), listed(F.col(spans)).alias("spans"))
 
@@ -159,25 +189,31 @@ def redact_secrets(documents: DataFrame, id_column: str = "doc_id", text_column:
     scanned, spans = add_secret_spans(documents, id_column, text_column)
     text = F.col(f"`{text_column}`")
 
-    def keep_apart(kept: Column, span: Column) -> Column:
-        """Append the part of ``span`` beyond the spans kept so far."""
-        last = F.coalesce(F.try_element_at(kept, F.lit(-1))["end"], F.lit(0))
-        beyond = F.struct(F.greatest(span["start"], last).alias("start"), span["kind"].alias("kind"),
-                          span["end"].alias("end"))
-        return F.when(span["end"] > last, F.array_append(kept, beyond)).otherwise(kept)
-
-    none = F.array().cast(f"array<{SPAN}>")
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        joint = F.when(span["start"] > done["at"], F.array(before, F.lit(mask))).otherwise(
-            F.when(span["start"] == 0, F.array(F.lit(mask))).otherwise(F.array().cast("array<string>")))
-        return F.struct(span["end"].alias("at"), F.concat(done["parts"], joint).alias("parts"))
-
-    clean = F.aggregate(
-        F.aggregate(F.col(spans), none, keep_apart), state, cut,
-        lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    def last_end(end: Column, block: Column) -> Column:
+        return F.greatest(end, F.array_max(F.transform(block, lambda span: span["end"])))
+
+    def without(block: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end`` without the spans of ``block``; spans that touch share a mask."""
+
+        def cut(local: Column) -> Column:
+            def add(done: Column, span: Column) -> Column:
+                before = F.substring(local, done["at"] - start + 1, span["start"] - done["at"])
+                parts = F.when(span["start"] > done["at"], F.concat(done["parts"], F.array(before, F.lit(mask)))).when(
+                    (span["start"] == 0) & (done["at"] == 0), F.array(F.lit(mask))).otherwise(done["parts"])
+                return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+            state = F.struct(start.alias("at"), F.array().cast("array<string>").alias("parts"))
+            return F.aggregate(block, state, add, lambda done: F.array_join(done["parts"], ""))
+
+        return once(F.substring(text, start + 1, end - start), cut)
+
+    def joined(blocks: Column, ends: Column) -> Column:
+        parts = F.transform(blocks, lambda block, k: without(block, F.get(ends, k), F.get(ends, k + 1)))
+        rest = F.substring(text, F.element_at(ends, F.lit(-1)) + 1, F.length(text))
+        return F.concat(F.array_join(parts, ""), rest)
+
+    clean = once(_in_blocks(F.col(spans)), lambda blocks: once(
+        _running(blocks, F.lit(0), last_end), lambda ends: joined(blocks, ends)))
     masked = F.when(F.size(spans) > 0, clean).otherwise(text)
     return scanned.select(*[masked.alias(c) if c == text_column else F.col(f"`{c}`") for c in documents.columns])
 
