@@ -1,6 +1,9 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from tributary.operators.as_of import latest_as_of
 from tributary.operators.sequences import with_previous
 from tributary.plans import key_values as kv
 from tests.conftest import assert_same_rows, duck, tables_dir
@@ -10,6 +13,7 @@ CASES = [
     (kv.key_value_changelog, kv.KEY_VALUE_CHANGELOG_SQL),
     (kv.key_value_update_counts, kv.KEY_VALUE_UPDATE_COUNTS_SQL),
     (kv.key_value_top_keys, kv.KEY_VALUE_TOP_KEYS_SQL),
+    (kv.key_state_as_of_lookup, kv.KEY_STATE_AS_OF_LOOKUP_SQL),
     (kv.lookup_miss_report, kv.LOOKUP_MISS_REPORT_SQL),
 ]
 
@@ -52,3 +56,18 @@ def test_heavy_hitters_small_capacity_bound(spark):
     df = spark.createDataFrame(rows, "key string").repartition(4)
     got = {r.key: r.updates for r in heavy_hitters(df, "key", capacity=20).collect()}
     assert 3000 - 8000 / 21 <= got["hot"] <= 3000
+
+
+def test_as_of_join_with_busy_keys_and_late_versions(spark):
+    rng = random.Random(5)
+    # Versions arrive out of order, at equal times too; one key fills several ranges.
+    versions = [(rng.choice(["hot", "hot", "hot", "a", "A", None]), k, rng.randrange(300)) for k in range(800)]
+    requests = [(k, rng.choice(["hot", "a", "A", "a ", None]), rng.randrange(-5, 310)) for k in range(300)]
+    got = latest_as_of(
+        spark.createDataFrame(versions, "key string, seq long, arrived long"),
+        spark.createDataFrame(requests, "id long, key string, asked long"), "key", "seq", "arrived", "asked", ranges=12)
+    want = {
+        i: max((s for k, s, at in versions if k == key and k is not None and at <= asked), default=None)
+        for i, key, asked in requests}
+    assert got.columns == ["id", "key", "asked", "seq"]
+    assert {r.id: r.seq for r in got.collect()} == want

@@ -1,6 +1,7 @@
 import pytest
 
 from tributary.plans import labels, sensors, watermarks
+from tributary.schemas import TABLES
 from tributary.streaming import windows
 from tests.conftest import assert_same_rows, duck, tables_dir
 
@@ -17,6 +18,16 @@ def test_watermark_history(spark, scale):
     assert_same_rows(got, duck(scale), watermarks.SENSOR_WATERMARK_HISTORY_SQL)
 
 
+def test_history_survives_a_time_in_microseconds(spark, tmp_path):
+    hour = 1_772_409_600_000
+    rows = [("id:1", hour, 20.0, 0, 0, hour), ("id:1", hour * 1000, 21.0, 0, 1, hour + 3_600_000),
+            ("id:1", hour + 7_200_000, 22.0, 0, 2, hour + 7_200_000)]
+    spark.createDataFrame(rows, TABLES["sensor_readings"]).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    found = watermarks.sensor_watermark_history(spark, str(tmp_path)).orderBy("bucket").collect()
+    after = [hour - 5000, hour * 1000 - 5000, hour * 1000 - 5000]
+    assert [(r.dropped, r.watermark_after, r.windows_closed) for r in found] == list(zip([0, 0, 1], after, [0, 1, 0]))
+
+
 def test_streaming_average_matches_replay(spark):
     got = windows.sensor_window_average_job(spark, tables_dir("odd"))
     assert_same_rows(got, duck("odd"), windows.SENSOR_WINDOW_AVERAGE_JOB_SQL)

@@ -1,10 +1,12 @@
 import pytest
 
+from tributary.operators.sessions import session_average
 from tributary.plans import sensors
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
     (sensors.sensor_window_average_batch, sensors.SENSOR_WINDOW_AVERAGE_BATCH_SQL),
+    (sensors.sensor_window_average_session, sensors.SENSOR_WINDOW_AVERAGE_SESSION_SQL),
     (sensors.sensor_hourly_average, sensors.SENSOR_HOURLY_AVERAGE_SQL),
     (sensors.sensor_window_stats, sensors.SENSOR_WINDOW_STATS_SQL),
     (sensors.sensor_window_assign, sensors.SENSOR_WINDOW_ASSIGN_SQL),
@@ -28,3 +30,11 @@ def test_busy_sensor_hour_is_not_gathered_in_one_task(spark, query):
     # Raw rows are dealt by position too; only partial aggregates meet by sensor and hour.
     assert "REPARTITION" not in plan
     assert "src_offset" in exchanges[-1]
+
+
+def test_sessions_end_after_a_longer_pause_only(spark):
+    times = [-7000, -2000, 3000, 8001, 20_000, 24_999, 25_000, 30_001]
+    df = spark.createDataFrame([("a", t, float(t)) for t in times] + [("b", 8000, 1.0)], "k string, t long, v double")
+    got = sorted(tuple(r) for r in session_average(df.repartition(3), "k", "t", "v", 5000).collect())
+    assert got == [("a", -7000, 3000, -2000.0, 3), ("a", 8001, 8001, 8001.0, 1), ("a", 20_000, 25_000, 69_999 / 3, 3),
+                   ("a", 30_001, 30_001, 30_001.0, 1), ("b", 8000, 8000, 1.0, 1)]

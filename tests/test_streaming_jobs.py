@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.functions.avro import RecordSchema, decode_frames
+from tributary.plans.key_values import KEY_VALUE_LATEST_SQL
 from tributary.schemas import EVENT_LOG
 from tributary.streaming import fan_out, landing, state, topics
 from tributary.streaming.runner import read_table_stream
@@ -92,6 +93,30 @@ def test_state_as_of_earlier_batch_leaves_checkpoint_unchanged(spark, tmp_path):
     assert len(ops) == 1 and ops[0].max_batch_id == ledger[-1][0]
 
 
+def files_below(folder):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(folder) for f in fs}
+
+
+@pytest.mark.parametrize("stop_after,partitions", [(1, 3), (3, 11)])
+def test_state_moves_to_another_number_of_partitions(spark, tmp_path, stop_after, partitions):
+    con, latest = duck(SCALE), KEY_VALUE_LATEST_SQL
+    assert_same_rows(state.key_value_state_migration_job(spark, tables_dir(SCALE), stop_after, partitions), con, latest)
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    ledger = state.replay_key_values(spark, tables_dir(SCALE), old, stop_after)
+    before = files_below(f"{old}/checkpoint")
+    state.hand_over_state(spark, f"{old}/checkpoint", f"{new}/inbox")
+    state.run_state_job(spark, f"{new}/inbox", f"{new}/out", f"{new}/checkpoint", partitions)
+    assert files_below(f"{old}/checkpoint") == before
+    assert {r.num_partitions for r in state.list_operators(spark, f"{new}/checkpoint").collect()} == {partitions}
+    read = latest.replace("WHERE", f"WHERE seq <= {ledger[-1][1]} AND")
+    assert_same_rows(state.read_latest_state(spark, f"{new}/checkpoint"), con, read)
+    # The old job can still go on by itself.
+    table = state.read_table(spark, tables_dir(SCALE), "key_values")
+    state.deliver(table.where(F.col("seq") > ledger[-1][1]), f"{old}/inbox", "rest")
+    state.run_state_job(spark, f"{old}/inbox", f"{old}/out", f"{old}/checkpoint")
+    assert_same_rows(state.read_latest_state(spark, f"{old}/checkpoint"), con, latest)
+
+
 def test_topic_read_and_write_round_trip(spark):
     con = duck(SCALE)
     got = topics.biz_topic_read(spark, tables_dir(SCALE))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.as_of import latest_as_of
 from tributary.operators.dedup import first_by_order
 from tributary.operators.sequences import with_previous
 from tributary.operators.sketches import heavy_hitters
@@ -125,3 +126,27 @@ SELECT request_id, key, asked_ms, CASE WHEN key IS NULL THEN 'null_key' ELSE 'un
 FROM lookup_keys l
 WHERE key IS NULL OR NOT EXISTS (SELECT 1 FROM key_values k WHERE k.key = l.key)
 """
+
+
+def key_state_as_of_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer each lookup with the value its key had when it was asked, as a running state job would have.
+
+    Only keys, sequence numbers and times are put in order; the values of the
+    answers are looked up last. Updates without an arrival time are ignored.
+    """
+    updates = read_table(spark, tables_dir, "key_values").where(F.col("key").isNotNull())
+    arrivals = updates.select("key", "seq").join(read_table(spark, tables_dir, "key_value_times"), "seq")
+    requests = read_table(spark, tables_dir, "lookup_keys").select("request_id", "key", "asked_ms")
+    answers = latest_as_of(arrivals, requests, "key", "seq", "arrival_ms", "asked_ms")
+    values = updates.select("seq", "value").dropDuplicates(["seq"])
+    return answers.join(values, "seq", "left").select("request_id", "key", "asked_ms", "value", "seq")
+
+
+KEY_STATE_AS_OF_LOOKUP_SQL = """
+WITH u AS (
+  SELECT DISTINCT k.key, k.value, k.seq, t.arrival_ms
+  FROM key_values k JOIN key_value_times t USING (seq) WHERE k.key IS NOT NULL)
+SELECT l.request_id, l.key, l.asked_ms, u.value, u.seq
+FROM lookup_keys l LEFT JOIN u ON u.key = l.key AND u.arrival_ms <= l.asked_ms
+QUALIFY row_number() OVER (PARTITION BY l.request_id ORDER BY u.seq DESC NULLS LAST) = 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.time import HOUR_MS, MINUTE_MS, floor_to
 from tributary.operators.dedup import SENSOR_POSITION, distinct_positions, distinct_positions_within, first_by_order
+from tributary.operators.sessions import session_average
 from tributary.operators.windows import all_present, assign_tumbling_window, window_average
 from tributary.operators.quality import flag_required
 from tributary.session import new_run_dir
@@ -63,6 +64,34 @@ FROM r GROUP BY 1, 2
 SENSOR_HOURLY_AVERAGE_SQL = SENSOR_WINDOW_AVERAGE_BATCH_SQL.replace("5000", "3600000")
 
 
+def sensor_window_average_session(spark: SparkSession, tables_dir: str, pause_ms: int = 5_000) -> DataFrame:
+    """Per-sensor mean temperature over sessions: readings without a pause of more than ``pause_ms`` between them.
+
+    A session ends ``pause_ms`` after its last reading, so it covers the fixed windows of that length it touches.
+    """
+    r = usable_readings(spark, tables_dir).withColumn("cell", floor_to("reading_ts", pause_ms))
+    sessions = session_average(
+        distinct_positions_within(r, ["sensor_id", "cell"]), "sensor_id", "reading_ts", "temperature", pause_ms)
+    return sessions.select(
+        "sensor_id", F.col("first_ms").alias("session_start_ms"), (F.col("last_ms") + pause_ms).alias("session_end_ms"),
+        F.col("average").alias("temperature"), F.col("count").alias("reading_count"))
+
+
+SENSOR_WINDOW_AVERAGE_SESSION_SQL = """
+WITH r AS (
+  SELECT DISTINCT sensor_id, reading_ts, temperature, src_partition, src_offset
+  FROM sensor_readings
+  WHERE sensor_id IS NOT NULL AND reading_ts IS NOT NULL AND temperature IS NOT NULL),
+p AS (SELECT *, coalesce(reading_ts - lag(reading_ts) OVER w > 5000, true) AS starts FROM r
+      WINDOW w AS (PARTITION BY sensor_id ORDER BY reading_ts, src_partition, src_offset)),
+s AS (SELECT *, count(*) FILTER (starts) OVER (
+        PARTITION BY sensor_id ORDER BY reading_ts, src_partition, src_offset ROWS UNBOUNDED PRECEDING) AS session FROM p)
+SELECT sensor_id, min(reading_ts) AS session_start_ms, max(reading_ts) + 5000 AS session_end_ms,
+       avg(temperature) AS temperature, count(*) AS reading_count
+FROM s GROUP BY sensor_id, session
+"""
+
+
 def sensor_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-sensor one-minute windows: readings, missing temperatures, min, max and mean."""
     r = read_table(spark, tables_dir, "sensor_readings").where(all_present("sensor_id", "reading_ts"))

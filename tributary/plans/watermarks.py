@@ -20,7 +20,6 @@ from tributary.sources.tables import read_table
 
 WINDOW_MS = 5_000
 DELAY_MS = 5_000
-HOUR_MS = 3_600_000
 
 
 def replayed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,22 +61,17 @@ def sensor_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def closed_windows(windows: DataFrame, batches: DataFrame) -> DataFrame:
     """How many of ``windows`` each batch closes: those that end in its watermark interval (before, after].
 
-    Windows are counted by end time first. Counts meet the batches hour by
-    hour, except for the first move of the watermark, which starts at 0 and
-    would span half a century of hours.
+    Windows are counted by end time first. Watermarks only rise, so the batch
+    that closes a window is found among the sorted watermarks (one per arrival
+    hour), wherever they jump to.
     """
     ends = windows.groupBy("window_end_ms").agg(F.count(F.lit(1)).alias("windows"))
     moves = batches.where(F.col("watermark_after") > F.col("watermark_before"))
-    first = moves.where("watermark_before = 0").select("bucket", "watermark_after").first()
-    later = moves.where("watermark_before > 0").withColumn("_hour", F.explode(F.sequence(
-        F.floor(F.col("watermark_before") / HOUR_MS), F.floor(F.col("watermark_after") / HOUR_MS))))
-    closed = ends.withColumn("_hour", F.floor(F.col("window_end_ms") / HOUR_MS)).join(later, "_hour").where(
-        (F.col("window_end_ms") > F.col("watermark_before")) & (F.col("window_end_ms") <= F.col("watermark_after"))
-    ).select("bucket", "windows")
-    if first is not None:
-        early = ends.where(F.col("window_end_ms").between(1, first["watermark_after"]))
-        closed = closed.union(early.select(F.lit(first["bucket"]).alias("bucket"), "windows"))
-    return closed.groupBy("bucket").agg(F.sum("windows").alias("windows_closed"))
+    steps = moves.agg(F.sort_array(F.collect_list(F.struct("watermark_after", "bucket")))).scalar()
+    first = F.get(F.filter(steps, lambda s: s["watermark_after"] >= F.col("window_end_ms")), F.lit(0))
+    closed = ends.where("window_end_ms > 0").select(first["bucket"].alias("bucket"), "windows")
+    return closed.where("bucket is not null").groupBy("bucket").agg(
+        F.sum("windows").alias("windows_closed"))
 
 
 def sensor_watermark_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,11 @@ KEY_VALUES = _struct(
     ("seq", LongType()),
 )
 
+KEY_VALUE_TIMES = _struct(
+    ("seq", LongType()),
+    ("arrival_ms", LongType()),
+)
+
 LOOKUP_KEYS = _struct(
     ("request_id", LongType()),
     ("key", StringType()),
@@ -77,6 +82,7 @@ TABLES = {
     "event_log": EVENT_LOG,
     "biz_messages": TOPIC_MESSAGES,
     "key_values": KEY_VALUES,
+    "key_value_times": KEY_VALUE_TIMES,
     "lookup_keys": LOOKUP_KEYS,
     "schema_registry": SCHEMA_REGISTRY,
     "label_rules": LABEL_RULES,

@@ -8,6 +8,9 @@ so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -49,3 +52,23 @@ def run_available_now(writer: DataStreamWriter) -> StreamingQuery:
     if error is not None:
         raise error
     return query
+
+
+@contextmanager
+def stream_settings(spark: SparkSession, **settings: str) -> Iterator[None]:
+    """Start queries under ``settings`` (dots written as ``__``, after ``spark.sql.``); they are put back afterwards.
+
+    A query keeps those that shape its state in its checkpoint, also when it is restarted under others.
+    """
+    wanted = {f"spark.sql.{name.replace('__', '.')}": value for name, value in settings.items()}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

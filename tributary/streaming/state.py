@@ -4,7 +4,8 @@ The state job keeps ``max(struct(seq, value))`` per key, so the state is
 one row per key and its update is a partial aggregate (a hot key does not
 gather its rows in one task). The state store itself is the queryable table:
 it is read with Spark's ``statestore`` source, for the latest committed
-batch or any earlier one, without running or changing the job.
+batch or any earlier one, without running or changing the job. The state
+lives in RocksDB on the executors' disks, so it may outgrow their memory.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from tributary.session import new_run_dir
 from tributary.sources.tables import read_table
 from tributary.streaming.fan_out import write_batch
 from tributary.streaming.replay import deliver
-from tributary.streaming.runner import read_parquet_stream, run_available_now
+from tributary.streaming.runner import read_parquet_stream, run_available_now, stream_settings
 from tributary.streaming.windows import run_window_average
 
 # Sequence ranges the key/value history is replayed in, one batch each.
 REPLAY_SLICES = 4
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def latest_value_stream(updates: DataFrame, key: str = "key", order: str = "seq") -> DataFrame:
@@ -30,11 +32,12 @@ def latest_value_stream(updates: DataFrame, key: str = "key", order: str = "seq"
     return updates.where(F.col(key).isNotNull()).groupBy(key).agg(latest)
 
 
-def run_state_job(spark: SparkSession, inbox: str, out: str, checkpoint: str) -> int:
+def run_state_job(spark: SparkSession, inbox: str, out: str, checkpoint: str, partitions: int | None = None) -> int:
     """One incremental run of the latest-value job; returns the id of the last committed batch.
 
     Changed keys of each batch are also written to ``out`` (one folder per
-    batch, replaced on retry) as a changelog of the state.
+    batch, replaced on retry) as a changelog of the state. ``partitions``
+    (default: the session's) counts only in the first run on a checkpoint.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +45,9 @@ def run_state_job(spark: SparkSession, inbox: str, out: str, checkpoint: str) ->
 
     stream = latest_value_stream(read_parquet_stream(spark, inbox, KEY_VALUES))
     writer = stream.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    query = run_available_now(writer)
+    width = str(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    with stream_settings(spark, streaming__stateStore__providerClass=DISK_STATE, shuffle__partitions=width):
+        query = run_available_now(writer)
     progress = query.lastProgress
     return int(progress["batchId"]) if progress else -1
 
@@ -72,10 +77,13 @@ def list_operators(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
-def replay_key_values(spark: SparkSession, tables_dir: str, run: str) -> list[tuple[int, int]]:
+def replay_key_values(
+    spark: SparkSession, tables_dir: str, run: str, stop_after: int | None = None
+) -> list[tuple[int, int]]:
     """Replay ``key_values`` in increasing ``seq`` through the state job, one seq range per run.
 
-    Returns ``(batch id, last seq of the batch)`` per committed batch.
+    Returns ``(batch id, last seq of the batch)`` per committed batch; with
+    ``stop_after``, the job stops after so many and leaves the rest unread.
     """
     kv = read_table(spark, tables_dir, "key_values")
     lo, hi = kv.agg(F.min("seq"), F.max("seq")).first()
@@ -84,7 +92,7 @@ def replay_key_values(spark: SparkSession, tables_dir: str, run: str) -> list[tu
     if lo is None:
         return ledger
     bounds = sorted({lo - 1, *[lo + (hi - lo) * i // REPLAY_SLICES for i in range(1, REPLAY_SLICES)], hi})
-    for i in range(1, len(bounds)):
+    for i in range(1, len(bounds))[:stop_after]:
         part = kv.where((F.col("seq") > bounds[i - 1]) & (F.col("seq") <= bounds[i]))
         deliver(part, inbox, f"seq-{i:04d}")
         batch_id = run_state_job(spark, inbox, out, checkpoint)
@@ -100,6 +108,38 @@ def key_value_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_latest_state(spark, f"{run}/checkpoint")
 
 
+def hand_over_state(spark: SparkSession, checkpoint: str, inbox: str, batch_id: int | None = None) -> None:
+    """Deliver a stopped job's state to the inbox of its successor, as that one's first input.
+
+    The state is one update per key, and the latest update wins. A successor
+    with any number of partitions thus starts where the old job stopped: it
+    needs the updates that come afterwards, but none that the old job has
+    read. The old checkpoint is only read.
+    """
+    deliver(read_latest_state(spark, checkpoint, batch_id), inbox, "handed-over")
+
+
+def key_value_state_migration_job(
+    spark: SparkSession, tables_dir: str, stop_after: int = 2, partitions: int = 5
+) -> DataFrame:
+    """Stop the latest-value job after ``stop_after`` batches and go on with another number of state partitions.
+
+    Returns the successor's state after the rest of the table. The successor
+    stops once itself, right after taking over.
+    """
+    run = new_run_dir(spark, "key-value-migration")
+    ledger = replay_key_values(spark, tables_dir, f"{run}/old", stop_after)
+    inbox, out, checkpoint = f"{run}/new/inbox", f"{run}/new/out", f"{run}/new/checkpoint"
+    rest = read_table(spark, tables_dir, "key_values")
+    if ledger:
+        hand_over_state(spark, f"{run}/old/checkpoint", inbox)
+        run_state_job(spark, inbox, out, checkpoint, partitions)
+        rest = rest.where(F.col("seq") > ledger[-1][1])
+    deliver(rest, inbox, "rest")
+    run_state_job(spark, inbox, out, checkpoint, partitions)
+    return read_latest_state(spark, checkpoint)
+
+
 def state_lookup(state: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request whose key is in the state (exact match) with the current value and seq."""
     found = state.join(requests.where(F.col("key").isNotNull()), "key")
