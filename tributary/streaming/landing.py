@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tributary.functions.time import hour_bucket
 from tributary.schemas import EVENT_LOG, SENSOR_READINGS
 from tributary.session import new_run_dir
-from tributary.sources.tables import read_table
-from tributary.streaming.replay import deliver
-from tributary.streaming.runner import read_parquet_stream, run_available_now
+from tributary.streaming.runner import read_parquet_stream, read_table_stream, run_available_now
 
 
 def hourly_buckets(df: DataFrame, time_ms: str = "arrival_ms") -> DataFrame:
@@ -31,36 +30,30 @@ def parquet_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str |
     return writer.outputMode("append")
 
 
-def land(spark: SparkSession, inbox: str, schema, out: str, checkpoint: str) -> None:
+def land(spark: SparkSession, inbox: str, schema: StructType, out: str, checkpoint: str) -> None:
     """Land every new file of ``inbox`` once, bucketed by arrival hour, then stop."""
     stream = hourly_buckets(read_parquet_stream(spark, inbox, schema))
     run_available_now(parquet_sink(stream, out, checkpoint))
 
 
-def _land_in_two_runs(spark: SparkSession, table: DataFrame, schema, name: str) -> str:
-    """Land ``table`` in two deliveries, stopping and restarting the job in between."""
-    run = new_run_dir(spark, name)
-    inbox, out, checkpoint = f"{run}/inbox", f"{run}/table", f"{run}/checkpoint"
-    cut = table.agg(F.min("arrival_ms") + (F.max("arrival_ms") - F.min("arrival_ms")) / 2).first()[0]
-    early = F.col("arrival_ms") <= F.lit(cut) if cut is not None else F.lit(True)
-    deliver(table.where(early), inbox, "part-1")
-    land(spark, inbox, schema, out, checkpoint)
-    deliver(table.where(~early), inbox, "part-2")
-    land(spark, inbox, schema, out, checkpoint)
-    land(spark, inbox, schema, out, checkpoint)
-    return out
+def _land_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType, job: str) -> str:
+    """Land table ``name`` as a stream, stopping and resuming once; returns the landed table's folder."""
+    run = new_run_dir(spark, job)
+    stream = hourly_buckets(read_table_stream(spark, tables_dir, name, schema))
+    for _ in range(2):
+        run_available_now(parquet_sink(stream, f"{run}/table", f"{run}/checkpoint"))
+    return f"{run}/table"
 
 
 def event_log_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the event log stream in hourly arrival buckets across a restart; return the landed table."""
-    out = _land_in_two_runs(spark, read_table(spark, tables_dir, "event_log"), EVENT_LOG, "event-log-landing")
+    out = _land_table(spark, tables_dir, "event_log", EVENT_LOG, "event-log-landing")
     return spark.read.parquet(out).select(*EVENT_LOG.fieldNames(), "bucket")
 
 
 def sensor_readings_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the sensor stream in hourly arrival buckets across a restart; return the landed table."""
-    table = read_table(spark, tables_dir, "sensor_readings")
-    out = _land_in_two_runs(spark, table, SENSOR_READINGS, "sensor-landing")
+    out = _land_table(spark, tables_dir, "sensor_readings", SENSOR_READINGS, "sensor-landing")
     return spark.read.parquet(out).select(*SENSOR_READINGS.fieldNames(), "bucket")
 
 
@@ -80,7 +73,7 @@ def committed_files(spark: SparkSession, table: str) -> DataFrame:
 
 def event_log_commit_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the event log, then publish a manifest table of its committed files."""
-    out = _land_in_two_runs(spark, read_table(spark, tables_dir, "event_log"), EVENT_LOG, "event-log-manifest")
+    out = _land_table(spark, tables_dir, "event_log", EVENT_LOG, "event-log-manifest")
     manifest_path = f"{out}-manifest"
     committed_files(spark, out).write.parquet(manifest_path)
     return spark.read.parquet(manifest_path)
