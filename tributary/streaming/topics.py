@@ -9,7 +9,7 @@ job code.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,10 @@ from tributary.plans.messages import BIZ_READER, BIZ_SCHEMA_ID
 from tributary.schemas import EVENT_LOG, KEY_VALUES, TOPIC_MESSAGES
 from tributary.session import new_run_dir
 from tributary.sources.registry import registered, writer_schemas
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, table_path
+from tributary.streaming.events import read_registry
 from tributary.streaming.fan_out import write_batch
+from tributary.streaming.offsets import OffsetRecord
 from tributary.streaming.runner import read_parquet_stream, read_table_stream, run_available_now
 
 SUPER_BIZ_SCHEMA_ID = 7
@@ -133,56 +135,57 @@ def biz_topic_produce_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_batches(spark, f"{run}/topics", "biz")
 
 
-def decoded_topic(stream: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each message position once, decoded by its registered writer schema.
-
-    Redelivered copies can arrive at any later time, so positions seen are
-    kept in state without expiry; on large topics use the RocksDB state
-    store provider so that this state lives on disk.
-    """
-    unique = stream.dropDuplicates(list(TOPIC_POSITION))
-    return decode_frames(unique, "value", writer_schemas(registry), BIZ_READER)
-
-
 def _relay_messages(batch: DataFrame, target: str, registry_schema, schema_id: int) -> DataFrame:
     value = encode_framed({"eventId": F.col("event_id"), "eventTimestamp": F.col("event_ts")}, registry_schema, schema_id)
     return batch.select(F.lit(target).alias("topic"), F.lit(None).cast("binary").alias("key"), value.alias("value"))
 
 
-def _run_topic_job(spark: SparkSession, tables_dir: str, run: str, job: str, target: str, shape) -> None:
-    """Read topic ``biz`` from the stored messages, decode, and per batch write output, quarantine and ledger."""
-    registry = read_table(spark, tables_dir, "schema_registry")
-    source = read_table_stream(spark, tables_dir, "biz_messages", TOPIC_MESSAGES).where(F.col("topic") == "biz")
-    decoded = decoded_topic(source, registry)
+def run_topic_job(messages: DataFrame, registry: str, run: str, job: str, source: str, target: str,
+                  shape: Callable[[DataFrame], DataFrame]) -> None:
+    """Re-publish what ``shape`` makes of the decoded events of a stream, then stop.
+
+    Each batch reads the schemas registered by then, and writes its output,
+    quarantine and ledger below ``run``. A message counts once, however late
+    and often it is delivered again.
+    """
+    spark = messages.sparkSession
+    record = OffsetRecord(spark, f"{run}/record")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        decoded = decode_frames(batch, "value", writer_schemas(read_registry(spark, registry)), BIZ_READER)
+        decoded = decoded.withColumn("filled", F.col("value").isNotNull()).drop("key", "value")
+        fresh = record.fresh(decoded, batch_id).persist()
         try:
-            ok = batch.where(F.col("value").isNotNull() & F.col("reason").isNull())
-            out = shape(ok)
+            ok = F.col("filled") & F.col("reason").isNull()
+            out = shape(fresh.where(ok))
             write_batch(out.select("key", "value"), f"{run}/topics", f"topic={target}", batch_id, "parquet")
-            bad = batch.where(F.col("value").isNotNull() & F.col("reason").isNotNull())
+            bad = fresh.where(F.col("filled") & F.col("reason").isNotNull())
             write_batch(bad.select(*TOPIC_POSITION, "header_id", "reason"), f"{run}/quarantine", "rows", batch_id, "parquet")
-            ledger = batch.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("value").isNotNull() & F.col("reason").isNull()).alias("rows_out"))
-            ledger = ledger.select(
-                F.lit(job).alias("job"),
-                F.lit("biz").alias("input_dataset"), F.lit(target).alias("output_dataset"), "rows_in", "rows_out",
-            )
-            write_batch(ledger.coalesce(1), f"{run}/ledger", "batches", batch_id, "parquet")
+            ledger = fresh.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(ok).alias("rows_out")).select(
+                F.lit(job).alias("job"), F.lit(source).alias("input_dataset"), F.lit(target).alias("output_dataset"),
+                "rows_in", "rows_out")
+            write_batch(ledger, f"{run}/ledger", "batches", batch_id, "parquet")
+            record.add(batch.select(*TOPIC_POSITION), batch_id)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
-    writer = decoded.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{run}/checkpoint")
+    run_available_now(messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{run}/checkpoint"))
+
+
+def _run_on_biz(spark: SparkSession, tables_dir: str, run: str, job: str, target: str,
+                shape: Callable[[DataFrame], DataFrame]) -> None:
+    """Run a job over the stored messages of topic ``biz``, stopping and resuming once."""
+    messages = read_table_stream(spark, tables_dir, "biz_messages", TOPIC_MESSAGES).where(F.col("topic") == "biz")
     for _ in range(2):
-        run_available_now(writer)
+        run_topic_job(messages, table_path(tables_dir, "schema_registry"), run, job, "biz", target, shape)
 
 
 def biz_topic_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode topic ``biz`` under its writer schemas and re-publish the events under schema 1 to ``sink-biz``."""
     run = new_run_dir(spark, "biz-relay")
     schema = registered(read_table(spark, tables_dir, "schema_registry"), BIZ_SCHEMA_ID)
-    _run_topic_job(spark, tables_dir, run, "biz-relay", "sink-biz",
-                   lambda ok: _relay_messages(ok, "sink-biz", schema, BIZ_SCHEMA_ID))
+    _run_on_biz(spark, tables_dir, run, "biz-relay", "sink-biz",
+                lambda ok: _relay_messages(ok, "sink-biz", schema, BIZ_SCHEMA_ID))
     return read_topic_batches(spark, f"{run}/topics", "sink-biz")
 
 
@@ -197,8 +200,8 @@ def run_lineage_job(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Run the wrapping job to the end of topic ``biz`` (with a restart); returns its run folder."""
     run = new_run_dir(spark, "biz-lineage")
     schema = registered(read_table(spark, tables_dir, "schema_registry"), SUPER_BIZ_SCHEMA_ID)
-    _run_topic_job(spark, tables_dir, run, job, "sink-super-biz",
-                   lambda ok: wrap_new(ok, schema, SUPER_BIZ_SCHEMA_ID, "sink-super-biz"))
+    _run_on_biz(spark, tables_dir, run, job, "sink-super-biz",
+                lambda ok: wrap_new(ok, schema, SUPER_BIZ_SCHEMA_ID, "sink-super-biz"))
     return run
 
 
