@@ -5,9 +5,10 @@ big-endian integer, then the record body: its fields in the writer schema's
 order, an ``int`` or ``long`` as a zigzag varint and a ``string`` as the
 zigzag varint of its UTF-8 byte length followed by those bytes.
 
-Encoding and decoding are built from ``substring``, shifts and bitwise
-operators, so they run inside whole-stage codegen with no Avro library and
-no Python in the tasks. Only records of ``string``, ``int`` and ``long``
+Encoding is built from shifts and bitwise operators, so it runs inside
+whole-stage codegen. Decoding follows positions that depend on the bytes
+before, which column expressions can only express at length; it runs over
+Arrow batches instead. Only records of ``string``, ``int`` and ``long``
 fields are supported; anything else is rejected when the plan is built.
 """
 
@@ -17,21 +18,15 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAGIC_HEX = "00"
-HEADER_BYTES = 5
-# Longest varint per type; a string length is an int, as in the Avro reader.
-MAX_VARINT_BYTES = {"int": 5, "long": 10, "string": 5}
-SUPPORTED_TYPES = ("string", "int", "long")
+from tributary.functions.avro_batches import HEADER_BYTES, decode_batch
 
-# Why a message cannot be decoded, in the order the checks apply.
-SHORT_HEADER = "short_header"
-BAD_MAGIC = "bad_magic"
-UNKNOWN_SCHEMA = "unknown_schema"
-BAD_BODY = "bad_body"
-MISSING_FIELD = "missing_field"
+MAGIC_HEX = "00"
+SPARK_TYPES = {"string": "string", "int": "int", "long": "long"}
+SUPPORTED_TYPES = tuple(SPARK_TYPES)
 
 
 class UnsupportedSchema(ValueError):
@@ -110,40 +105,6 @@ def encode_framed(columns: Mapping[str, Column], schema: RecordSchema, schema_id
 # ---------------------------------------------------------------- decoding
 
 
-def _varint_digits(value: Column, pos: Column, max_bytes: int) -> Column:
-    """Hex digits of the varint starting at 1-based ``pos``: bytes with the high bit set,
-    then one without. Empty when it does not end within ``max_bytes`` or the value.
-
-    Taken with one regular expression over one slice, so the result refers to
-    ``pos`` once; positions of later fields then grow linearly, not
-    exponentially, when the optimizer inlines them.
-    """
-    window = F.hex(value.substr(pos, F.lit(max_bytes)))
-    pattern = f"^((?:[89A-F][0-9A-F]){{0,{max_bytes - 1}}}[0-7][0-9A-F])"
-    return F.regexp_extract(window, pattern, 1)
-
-
-def _groups(chunk: Column) -> Column:
-    """Unsigned value of five little-endian 7-bit groups, given as 10 hex digits."""
-    bits = F.lpad(F.conv(chunk, 16, 2), 40, "0")
-    payload = F.regexp_replace(bits, "[01]([01]{7})", "$1")
-    ordered = F.regexp_replace(payload, "^([01]{7})([01]{7})([01]{7})([01]{7})([01]{7})$", "$5$4$3$2$1")
-    return F.conv(ordered, 2, 10).cast("long")
-
-
-def _unsigned(digits: Column, max_bytes: int) -> Column:
-    """Unsigned value of the varint whose hex digits are ``digits`` (0 when empty)."""
-    padded = F.rpad(digits, 20, "0")
-    raw = _groups(padded.substr(1, 10))
-    if max_bytes > 5:
-        raw = raw.bitwiseOR(F.shiftleft(_groups(padded.substr(11, 10)), 35))
-    return raw
-
-
-def _unzigzag(raw: Column) -> Column:
-    return F.shiftrightunsigned(raw, 1).bitwiseXOR(-raw.bitwiseAND(F.lit(1).cast("long")))
-
-
 def header_id(value: Column) -> Column:
     """The 4-byte big-endian id after the first byte, as a signed int; null if shorter than 5 bytes."""
     unsigned = F.conv(F.hex(value.substr(F.lit(2), F.lit(4))), 16, 10).cast("long")
@@ -151,10 +112,6 @@ def header_id(value: Column) -> Column:
     return F.when(F.length(value) >= HEADER_BYTES, signed.cast("int"))
 
 
-def has_magic(value: Column) -> Column:
-    return F.hex(value.substr(F.lit(1), F.lit(1))) == MAGIC_HEX
-
-
 def decode_frames(
     df: DataFrame,
     value: str,
@@ -163,101 +120,27 @@ def decode_frames(
 ) -> DataFrame:
     """Decode framed messages in ``value`` against their writer schemas, resolved to a reader.
 
-    ``writers`` maps schema id to writer schema (at most a few hundred; the
-    plan grows with each). ``reader`` lists ``(field name, type, output
-    column)``. Resolution is by field name: extra writer fields are skipped,
-    an ``int`` widens to ``long``, and a reader field the writer lacks makes
-    the message undecodable.
+    ``writers`` maps schema id to writer schema. ``reader`` lists ``(field
+    name, type, output column)``. Resolution is by field name: extra writer
+    fields are skipped, an ``int`` widens to ``long``, and a reader field the
+    writer lacks makes the message undecodable.
 
     Adds ``header_id`` (id when at least 5 bytes), ``schema_id`` (id when the
     frame is well formed), ``reason`` (null when decoded, or why not; null
     for a null value too) and one column per reader field.
     """
-    v = F.col(value)
-    out = df.withColumn("header_id", header_id(v)).withColumn(
-        "schema_id", F.when(has_magic(v), F.col("header_id"))
-    ).withColumn("_vlen", F.length(v))
-    sid, vlen = F.col("schema_id"), F.col("_vlen")
-    reader_types = {name: t for name, t, _ in reader}
-
-    ok_by_schema: dict[int, Column] = {}
-    fields_by_schema: dict[int, dict[str, str]] = {}
-    for k, schema in writers.items():
-        pos = f"_s{k}_p0"
-        out = out.withColumn(pos, F.when(sid == k, F.lit(HEADER_BYTES + 1)))
-        valid = F.lit(True)
-        found: dict[str, str] = {}
-        for j, (name, t) in enumerate(schema.fields):
-            # Each next position refers to the current one only through
-            # ``p``, the varint digits and their value: validity flags stay
-            # off the chain, so inlined plans grow linearly with the fields.
-            p = F.col(pos)
-            digits = f"_s{k}_d{j}"
-            out = out.withColumn(digits, _varint_digits(v, p, MAX_VARINT_BYTES[t]))
-            d = F.col(digits)
-            width = (F.length(d) / 2).cast("int")
-            nxt = f"_s{k}_p{j + 1}"
-            ok = f"_s{k}_ok{j}"
-            if t == "string":
-                raw = f"_s{k}_r{j}"
-                out = out.withColumn(raw, _unsigned(d, MAX_VARINT_BYTES[t]))
-                r = F.col(raw)
-                # A length beyond the message, however large, ends just past it and so never fits.
-                size = F.least(F.shiftrightunsigned(r, 1), (vlen + 1).cast("long")).cast("int")
-                out = out.withColumn(nxt, p + width + size)
-                fits = (width > 0) & (r.bitwiseAND(F.lit(1)) == 0) & (F.col(nxt) - 1 <= vlen)
-                out = out.withColumn(ok, F.coalesce(fits, F.lit(False)))
-                field_value = v.substr(p + width, size).cast("string")
-            else:
-                out = out.withColumn(nxt, p + width)
-                number = _unzigzag(_unsigned(d, MAX_VARINT_BYTES[t]))
-                fits = width > 0
-                if t == "int":
-                    fits = fits & (number >= -(2**31)) & (number < 2**31)
-                out = out.withColumn(ok, F.coalesce(fits, F.lit(False)))
-                field_value = number
-            valid = valid & F.col(ok)
-            if name in reader_types and name not in found:
-                col = f"_s{k}_f{j}"
-                out = out.withColumn(col, F.when(F.col(ok), field_value))
-                found[name] = col
-            pos = nxt
-        end = F.col(f"_s{k}_p{len(schema.fields)}")
-        ok_by_schema[k] = F.coalesce(valid & (end == vlen + 1), F.lit(False))
-        fields_by_schema[k] = {
-            n: c for n, c in found.items() if _resolvable(dict(schema.fields)[n], reader_types[n])
-        }
-
-    known = F.lit(False)
-    body_ok = F.lit(False)
-    complete = F.lit(False)
-    for k in writers:
-        known = F.when(sid == k, F.lit(True)).otherwise(known)
-        body_ok = F.when(sid == k, ok_by_schema[k]).otherwise(body_ok)
-        has_all = all(n in fields_by_schema[k] for n, _, _ in reader)
-        complete = F.when(sid == k, F.lit(has_all)).otherwise(complete)
-    reason = (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(vlen < HEADER_BYTES, F.lit(SHORT_HEADER))
-        .when(~has_magic(v), F.lit(BAD_MAGIC))
-        .when(~known, F.lit(UNKNOWN_SCHEMA))
-        .when(~body_ok, F.lit(BAD_BODY))
-        .when(~complete, F.lit(MISSING_FIELD))
-    )
-    out = out.withColumn("reason", reason)
-    decoded = v.isNotNull() & F.col("reason").isNull()
-    for name, t, target in reader:
-        pick = F.lit(None).cast(_spark_type(t))
-        for k in writers:
-            if name in fields_by_schema[k]:
-                pick = F.when(sid == k, F.col(fields_by_schema[k][name]).cast(_spark_type(t))).otherwise(pick)
-        out = out.withColumn(target, F.when(decoded, pick))
-    return out.drop(*[c for c in out.columns if c.startswith("_s") or c == "_vlen"])
-
-
-def _resolvable(writer_type: str, reader_type: str) -> bool:
-    return writer_type == reader_type or (writer_type == "int" and reader_type == "long")
-
-
-def _spark_type(avro_type: str) -> str:
-    return {"string": "string", "int": "int", "long": "long"}[avro_type]
+    targets = ["header_id", "schema_id", "reason", *[target for _, _, target in reader]]
+    types = ["int", "int", "string", *[SPARK_TYPES[t] for _, t, _ in reader]]
+    writers = dict(writers)
+
+    @F.arrow_udf(f"struct<{','.join(f'`{n}`:{t}' for n, t in zip(targets, types))}>")
+    def decode(values: pa.Array) -> pa.Array:
+        return decode_batch(values, writers, reader)
+
+    name = "decoded"
+    while name in df.columns:
+        name = f"_{name}"
+    # Marked as it is so that filters on its fields do not decode a second time.
+    decoded = df.withColumn(name, decode.asNondeterministic()(F.col(value)))
+    return decoded.select(*[F.col(f"`{c}`") for c in df.columns if c not in targets],
+                          *[F.col(name).getField(t).alias(t) for t in targets])

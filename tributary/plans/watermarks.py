@@ -68,8 +68,8 @@ def closed_windows(windows: DataFrame, batches: DataFrame) -> DataFrame:
     ends = windows.groupBy("window_end_ms").agg(F.count(F.lit(1)).alias("windows"))
     moves = batches.where(F.col("watermark_after") > F.col("watermark_before"))
     steps = moves.agg(F.sort_array(F.collect_list(F.struct("watermark_after", "bucket")))).scalar()
-    first = F.get(F.filter(steps, lambda s: s["watermark_after"] >= F.col("window_end_ms")), F.lit(0))
-    closed = ends.where("window_end_ms > 0").select(first["bucket"].alias("bucket"), "windows")
+    first = F.get(F.filter("steps", lambda s: s["watermark_after"] >= F.col("window_end_ms")), F.lit(0))
+    closed = ends.where("window_end_ms > 0").withColumn("steps", steps).select(first["bucket"].alias("bucket"), "windows")
     return closed.where("bucket is not null").groupBy("bucket").agg(
         F.sum("windows").alias("windows_closed"))
 

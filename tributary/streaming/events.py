@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.avro import UNKNOWN_SCHEMA, decode_frames, header_id
+from tributary.functions.avro import decode_frames, header_id
+from tributary.functions.avro_batches import UNKNOWN_SCHEMA
 from tributary.functions.time import DAY_MS, epoch_millis, floor_to, hour_bucket
 from tributary.operators.dedup import TOPIC_POSITION
 from tributary.plans.messages import BIZ_READER
