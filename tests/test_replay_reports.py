@@ -18,6 +18,40 @@ def test_watermark_history(spark, scale):
     assert_same_rows(got, duck(scale), watermarks.SENSOR_WATERMARK_HISTORY_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_corrected_windows(spark, scale):
+    got = watermarks.sensor_window_correction_job(spark, tables_dir(scale))
+    assert_same_rows(got, duck(scale), watermarks.SENSOR_WINDOW_CORRECTION_SQL)
+    assert got.where("emitted_count + late_count <> reading_count").count() == 0
+    assert got.agg({"late_count": "sum"}).first()[0] == watermarks.sensor_late_rows(spark, tables_dir(scale)).count()
+
+
+def replayed_by_partition(rows):
+    """Brute force: batch by batch, with a watermark per partition."""
+    readings = {(r[3], r[4]): r for r in rows if None not in r[:3]}
+    job, marks, found = 0, {}, []
+    for hour in sorted({r[5] // 3_600_000 for r in readings.values()}):
+        batch = [r for r in readings.values() if r[5] // 3_600_000 == hour]
+        active = sorted({r[3] for r in batch})
+        for p in active:
+            marks[p] = max([marks.get(p, -10**18), *[r[1] - 5000 for r in batch if r[3] == p]])
+        after = max(job, min(marks[p] for p in active))
+        for p in active:
+            own = [r for r in batch if r[3] == p]
+            late = sum(r[1] // 5000 * 5000 + 5000 <= job for r in own)
+            found.append((p, len(own), late, marks[p], job, after))
+        job = after
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_watermark_of_the_slowest_active_partition(spark, scale):
+    rows = duck(scale).execute(
+        "select sensor_id, reading_ts, temperature, src_partition, src_offset, arrival_ms from sensor_readings").fetchall()
+    got = watermarks.sensor_partition_watermark_job(spark, tables_dir(scale)).orderBy("bucket", "src_partition").collect()
+    assert [tuple(r)[1:] for r in got] == replayed_by_partition(rows)
+
+
 def test_history_survives_a_time_in_microseconds(spark, tmp_path):
     hour = 1_772_409_600_000
     rows = [("id:1", hour, 20.0, 0, 0, hour), ("id:1", hour * 1000, 21.0, 0, 1, hour + 3_600_000),

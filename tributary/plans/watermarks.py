@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tributary.functions.time import floor_to, hour_bucket
 from tributary.operators.dedup import distinct_positions
-from tributary.operators.windows import all_present
+from tributary.operators.windows import all_present, window_average
+from tributary.session import new_run_dir
 from tributary.sources.tables import read_table
 
 WINDOW_MS = 5_000
@@ -89,6 +90,63 @@ def sensor_watermark_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sensor_window_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows whose streamed average lost late readings: what was emitted, and the average over all readings.
+
+    A reading is late only after its window has closed, so the readings that
+    came in time are those that the stream has averaged. Both averages come
+    from one pass of partial sums. The corrected windows get a table of their own.
+    """
+    marked, _ = _flagged(spark, tables_dir)
+    in_time = F.when(~F.col("late"), F.col("temperature"))
+    windows = marked.groupBy("sensor_id", "window_end_ms").agg(
+        F.avg(in_time).alias("emitted_temperature"), F.count(in_time).alias("emitted_count"),
+        F.avg("temperature").alias("temperature"), F.count(F.lit(1)).alias("reading_count"),
+        F.count_if("late").alias("late_count"))
+    corrected = windows.where("late_count > 0")
+    folder = new_run_dir(spark, "corrected-windows")
+    corrected.write.parquet(folder)
+    return spark.read.schema(corrected.schema).parquet(folder)
+
+
+def partition_watermarks(readings: DataFrame) -> DataFrame:
+    """Per batch and source partition with readings: both watermarks, where the job waits for its slowest partition.
+
+    A partition's watermark trails its largest reading time so far by the
+    delay. The job's becomes the smallest among the partitions that the batch
+    has readings of, so an idle partition holds nothing up; it never falls.
+    """
+    seen = readings.groupBy("bucket", "src_partition").agg(F.max("reading_ts").alias("_max"))
+    # From here on there is one row per arrival hour and partition.
+    own = Window.partitionBy("src_partition").orderBy("bucket")
+    seen = seen.select("bucket", "src_partition", (F.max("_max").over(own) - DELAY_MS).alias("partition_watermark_ms"))
+    upto = Window.orderBy("bucket")
+    job = seen.groupBy("bucket").agg(F.min("partition_watermark_ms").alias("_slowest")).select(
+        "bucket", F.greatest(F.lit(0).cast("long"), F.max("_slowest").over(upto)).alias("watermark_after_ms"))
+    before = F.coalesce(F.lag("watermark_after_ms").over(upto), F.lit(0).cast("long"))
+    return seen.join(job.withColumn("watermark_before_ms", before), "bucket")
+
+
+def sensor_partition_watermark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the window average under a watermark that waits for the slowest active partition; report what was late.
+
+    The averages of the closed windows are written to a table beside the report.
+    """
+    readings = replayed_readings(spark, tables_dir)
+    folder = new_run_dir(spark, "partition-watermarks")
+    partition_watermarks(readings).write.parquet(f"{folder}/watermarks")
+    marks = spark.read.parquet(f"{folder}/watermarks")
+    # One row per arrival hour and partition.
+    judged = readings.join(F.broadcast(marks), ["bucket", "src_partition"]).withColumn(
+        "late", F.col("window_end_ms") <= F.col("watermark_before_ms"))
+    closed = judged.where(~F.col("late") & (F.col("window_end_ms") <= marks.agg(F.max("watermark_after_ms")).scalar()))
+    window_average(closed, "sensor_id", "reading_ts", "temperature").write.parquet(f"{folder}/windows")
+    counts = judged.groupBy("bucket", "src_partition").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("late").alias("late"))
+    return counts.join(marks, ["bucket", "src_partition"]).select(
+        "bucket", "src_partition", "readings", "late", "partition_watermark_ms", "watermark_before_ms", "watermark_after_ms")
+
+
 SENSOR_LATE_ROWS_SQL = """
 WITH r AS (
   SELECT DISTINCT sensor_id, reading_ts, temperature, src_partition, src_offset, arrival_ms,
@@ -124,3 +182,12 @@ SELECT wb.bucket, wb.rows,
          AS windows_closed
 FROM wb
 """
+
+SENSOR_WINDOW_CORRECTION_SQL = SENSOR_LATE_ROWS_SQL[:SENSOR_LATE_ROWS_SQL.rindex("SELECT src_partition")] + """
+SELECT sensor_id, window_end_ms,
+       avg(temperature) FILTER (window_end_ms > wm_before) AS emitted_temperature,
+       count(*) FILTER (window_end_ms > wm_before) AS emitted_count,
+       avg(temperature) AS temperature, count(*) AS reading_count,
+       count(*) FILTER (window_end_ms <= wm_before) AS late_count
+FROM r JOIN wb USING (bucket) GROUP BY 1, 2 HAVING late_count > 0
+"""
