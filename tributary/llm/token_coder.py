@@ -17,7 +17,7 @@ import zlib
 import numpy as np
 
 #: Ids of a lane; more lanes run faster, longer ones learn a little better.
-LANE_LENGTH = 192
+LANE_LENGTH = 128
 TOTAL_BITS, COUNT_BITS = 24, 20
 LEVEL_BITS = 3
 LEVELS = 1 << LEVEL_BITS

@@ -12,28 +12,35 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.frames import ids_and_texts, read_documents
 from tributary.llm.token_coder import decode_block, encode_block
-from tributary.llm.word_memo import PieceMemo, WordIds, load_tokenizer
+from tributary.llm.word_memo import PLAIN_WORD, PieceMemo, WordIds, load_tokenizer
 from tributary.session import new_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1_000_000
+#: Bytes of text that are encoded together.
+SLICE_BYTES = 48_000_000
 
 #: White space as the tokenizer sees it. Its tokens may begin with white space but never run into any.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: It also parts letters from stops, so a word is one piece whether or not stops follow it.
 PIECE = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,]*(?:[{SPACE}]|\\Z))|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
+#: Bytes that are no white space and neither begin nor end any beyond ASCII.
+SOLID = np.array([b > 32 and b != 127 and b < 128 or 0xC3 <= b < 0xE0 or 0xE4 <= b < 0xF5 for b in range(256)])
+
 BLOCK = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()),
                    ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("payload", pa.binary())])
 DOCUMENT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
@@ -42,33 +49,88 @@ _memos: dict[str, PieceMemo] = {}
 
 
 def _memo(path: str) -> PieceMemo:
-    """Ids of pieces as packed 32-bit integers; one memo per Python worker."""
+    """Ids of segments and their pieces as packed 32-bit integers; one memo per Python worker."""
     if path not in _memos:
         ids_of = WordIds(path, lower_case=False)
-        _memos[path] = PieceMemo(lambda piece: np.array(ids_of(piece), "<u4").tobytes())
+
+        def encode(segment: str) -> bytes:
+            if not PLAIN_WORD.fullmatch(segment):
+                pieces = PIECE.findall(segment)
+                if len(pieces) > 1:
+                    return b"".join(memo.look_up(pieces))
+            return array("I", ids_of(segment)).tobytes()
+
+        _memos[path] = memo = PieceMemo(encode)
     return _memos[path]
 
 
+def _segments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """``texts`` cut before single blanks, with equal segments found by Arrow, and the number of segments of each text.
+
+    A cut needs a byte on both sides that cannot belong to other white space, so it never parts a token.
+    """
+    texts = texts.cast(pa.large_string())
+    edges = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
+    body = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:edges[-1]]
+    cut = np.zeros(len(body) + 1, bool)
+    if len(body) > 2:
+        solid = SOLID[body]
+        cut[1:-2] = (body[1:-1] == 32) & solid[:-2] & solid[2:]
+    cut[:edges[0]] = False
+    cut[edges[:-1][np.diff(edges) > 0]] = True
+    places = np.flatnonzero(cut[:-1])
+    offsets = np.append(places, edges[-1]).astype(np.int64)
+    pieces = pa.Array.from_buffers(
+        pa.large_string(), len(places), [None, pa.py_buffer(offsets), texts.buffers()[2] or pa.py_buffer(b"")])
+    return pieces.dictionary_encode(), np.diff(np.searchsorted(places, edges))
+
+
+def _ids_of_texts(texts: pa.Array, memo: PieceMemo) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``texts`` one after the other, each ended by END_ID, and how many each text has."""
+    segments, counts = _segments(texts)
+    made = memo.look_up(segments.dictionary.to_pylist())
+    made.append(np.array([END_ID], "<u4").tobytes())
+    sizes = np.fromiter(map(len, made), np.int64, len(made)) // 4
+    flat, starts = np.frombuffer(b"".join(made), "<u4"), np.cumsum(sizes) - sizes
+    ends = np.cumsum(counts)
+    order = np.insert(segments.indices.to_numpy().astype(np.int64), ends, len(made) - 1)
+    width = sizes[order]
+    after = np.cumsum(width)
+    ids = flat[np.arange(after[-1]) + np.repeat(starts[order] - (after - width), width)]
+    return ids, np.diff(after[ends + np.arange(len(ends))], prepend=0)
+
+
+def _in_bytes(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut so that the texts of a piece exceed ``most`` bytes by one text at most."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+        edges = np.flatnonzero(np.diff(size // most)) + 1
+        for a, b in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows]):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def _write_blocks(path: str, block_ids: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, part, number = _memo(path), TaskContext.get().partitionId(), 0
         vocabulary = load_tokenizer(path).get_vocab_size()
-        end = np.array([END_ID], "<u4").tobytes()
         held, doc_ids, lengths, size = [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
+            ids = np.concatenate(held)
             row = {"part": part, "block": number, "n_ids": len(ids), "doc_ids": doc_ids, "lengths": lengths,
                    "payload": encode_block(ids, vocabulary)}
             return pa.RecordBatch.from_pylist([row], schema=BLOCK)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                data = b"".join([*memo.look_up(PIECE.findall(text.as_py())), end])
-                held.append(data)
+        for batch in _in_bytes(batches):
+            ids, counts = _ids_of_texts(batch.column("text"), memo)
+            at = 0
+            for doc_id, count in zip(batch.column("doc_id").to_pylist(), counts.tolist()):
+                held.append(ids[at:at + count])
+                at += count
                 doc_ids.append(doc_id)
-                lengths.append(len(data) // 4)
-                size += lengths[-1]
+                lengths.append(count)
+                size += count
                 if size >= block_ids:
                     yield block()
                     number += 1

@@ -80,6 +80,7 @@ class WordIds:
         self.tokenizer = load_tokenizer(tokenizer_path)
         self.merge = self.tokenizer.model.tokenize
         self.lower_case = lower_case
+        self.blank = "" if lower_case else chr(byte_symbols()[ord(" ")])
         self.stops = PieceMemo(lambda stops: [t.id for t in self.merge(stops)])
 
     def __call__(self, piece: str) -> list[int]:
@@ -87,8 +88,11 @@ class WordIds:
         if not plain:
             return self.tokenizer.encode(piece, add_special_tokens=False).ids
         gap, word, stops = plain.groups()
-        word = word.lower() if self.lower_case else gap + word
-        if gap or not word.isascii():
+        if self.lower_case:
+            word = word.lower()
+        if not word.isascii():
             word = word.encode().decode("latin-1").translate(byte_symbols())
+        if gap:
+            word = self.blank + word
         ids = [t.id for t in self.merge(word)]
         return ids + self.stops[stops] if stops else ids
