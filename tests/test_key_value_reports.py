@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.operators.as_of import latest_as_of
+from tributary.operators.ranges import current_spans
 from tributary.operators.sequences import with_previous
 from tributary.plans import key_values as kv
 from tests.conftest import assert_same_rows, duck, tables_dir
@@ -14,6 +15,7 @@ CASES = [
     (kv.key_value_update_counts, kv.KEY_VALUE_UPDATE_COUNTS_SQL),
     (kv.key_value_top_keys, kv.KEY_VALUE_TOP_KEYS_SQL),
     (kv.key_state_as_of_lookup, kv.KEY_STATE_AS_OF_LOOKUP_SQL),
+    (kv.key_value_history_job, kv.KEY_VALUE_HISTORY_SQL),
     (kv.lookup_miss_report, kv.LOOKUP_MISS_REPORT_SQL),
 ]
 
@@ -71,3 +73,17 @@ def test_as_of_join_with_busy_keys_and_late_versions(spark):
         for i, key, asked in requests}
     assert got.columns == ["id", "key", "asked", "seq"]
     assert {r.id: r.seq for r in got.collect()} == want
+
+
+def test_spans_of_busy_keys_answer_like_lookups(spark):
+    rng = random.Random(8)
+    versions = [(rng.choice(["hot", "hot", "hot", "a", "A"]), k, rng.randrange(400)) for k in range(700)]
+    df = spark.createDataFrame(versions, "key string, seq long, arrived long")
+    spans = {}
+    for r in current_spans(df, "key", "seq", "arrived", ranges=9).collect():
+        spans.setdefault(r.key, []).append((r.arrived, r.valid_to, r.seq))
+    for key in ("hot", "a", "A"):
+        for t in range(-1, 402):
+            current = [s for start, end, s in spans[key] if start <= t and (end is None or t < end)]
+            arrived = [s for k, s, at in versions if k == key and at <= t]
+            assert current == ([max(arrived)] if arrived else [])

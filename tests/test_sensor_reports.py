@@ -1,7 +1,12 @@
+import random
+from statistics import median
+
 import pytest
 
+from tributary.operators.ranges import middle, with_neighbours
 from tributary.operators.sessions import session_average
 from tributary.plans import sensors
+from tributary.schemas import TABLES
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -13,6 +18,7 @@ CASES = [
     (sensors.sensor_latest_reading, sensors.SENSOR_LATEST_READING_SQL),
     (sensors.sensor_top_sensors, sensors.SENSOR_TOP_SENSORS_SQL),
     (sensors.sensor_partition_load, sensors.SENSOR_PARTITION_LOAD_SQL),
+    (sensors.sensor_spike_job, sensors.SENSOR_SPIKE_SQL),
     (sensors.sensor_readings_dedup, sensors.SENSOR_READINGS_DEDUP_SQL),
 ]
 
@@ -38,3 +44,29 @@ def test_sessions_end_after_a_longer_pause_only(spark):
     got = sorted(tuple(r) for r in session_average(df.repartition(3), "k", "t", "v", 5000).collect())
     assert got == [("a", -7000, 3000, -2000.0, 3), ("a", 8001, 8001, 8001.0, 1), ("a", 20_000, 25_000, 69_999 / 3, 3),
                    ("a", 30_001, 30_001, 30_001.0, 1), ("b", 8000, 8000, 1.0, 1)]
+
+
+def test_neighbours_reach_across_ranges_and_blocks(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["hot", "hot", "hot", "a"]), rng.randrange(200), k, round(rng.uniform(0, 50), 2)) for k in range(400)]
+    rows.append(("single", 7, 999, 1.5))
+    df = spark.createDataFrame(rows + rows[::9], "k string, at long, id long, v double")
+    near = with_neighbours(df, "k", ["at", "id"], "v", 3, ranges=10, block=7).withColumn("m", middle("neighbours"))
+    want = {}
+    for key in ("hot", "a", "single"):
+        line = sorted((at, i, v) for k, at, i, v in rows if k == key)
+        for n, (_, i, _) in enumerate(line):
+            want[i] = median(v for *_, v in line[max(n - 3, 0):n + 4])
+    got = near.collect()
+    assert len(got) == len(rows)
+    assert {r.id: r.m for r in got} == pytest.approx(want)
+
+
+def test_other_readings_go_on_without_the_spikes(spark):
+    rows = [("s", t, 85.0 if t == 4 else 20.0 + t / 10, 0, t, t) for t in range(9)]
+    rows += [("s", 9, float("nan"), 0, 9, 9), ("s", 10, float("inf"), 0, 10, 10), ("lone", 1, 99.0, 1, 0, 1)]
+    df = spark.createDataFrame(rows, TABLES["sensor_readings"])
+    marked = sensors.mark_spikes(df)
+    assert marked.columns[:6] == df.columns
+    assert sorted((r.sensor_id, r.reading_ts, r.spike) for r in marked.collect()) == [
+        ("lone", 1, False), *[("s", t, t == 4) for t in range(9)]]

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tributary.operators.as_of import latest_as_of
 from tributary.operators.dedup import first_by_order
+from tributary.operators.ranges import current_spans
 from tributary.operators.sequences import with_previous
 from tributary.operators.sketches import heavy_hitters
 from tributary.plans.sensors import top_by_count
+from tributary.session import new_run_dir
 from tributary.sources.tables import read_table
 
 
@@ -150,3 +152,39 @@ SELECT l.request_id, l.key, l.asked_ms, u.value, u.seq
 FROM lookup_keys l LEFT JOIN u ON u.key = l.key AND u.arrival_ms <= l.asked_ms
 QUALIFY row_number() OVER (PARTITION BY l.request_id ORDER BY u.seq DESC NULLS LAST) = 1
 """
+
+
+def key_value_history(updates: DataFrame, times: DataFrame) -> DataFrame:
+    """Every value that was ever a key's current one, and from when to when it was (end excluded).
+
+    ``updates`` has ``key``, ``value`` and ``seq``, ``times`` the ``arrival_ms``
+    of each ``seq``. Updates without a key or an arrival time are ignored.
+    """
+    known = updates.where(F.col("key").isNotNull()).dropDuplicates(["seq"]).join(times, "seq")
+    spans = current_spans(known.select("key", "seq", "value", "arrival_ms"), "key", "seq", "arrival_ms")
+    return spans.withColumnsRenamed({"arrival_ms": "valid_from_ms", "valid_to": "valid_to_ms"})
+
+
+def key_value_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the history of all keys as a table, which answers what any key held at any past moment.
+
+    The value at time ``t`` is that of the row with ``valid_from_ms <= t`` and
+    ``valid_to_ms`` later than ``t`` or null.
+    """
+    updates = read_table(spark, tables_dir, "key_values")
+    history = key_value_history(updates, read_table(spark, tables_dir, "key_value_times"))
+    out = new_run_dir(spark, "key-value-history")
+    history.write.parquet(out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
+KEY_VALUE_HISTORY_SQL = """
+WITH u AS (
+  SELECT DISTINCT k.key, k.value, k.seq, t.arrival_ms
+  FROM key_values k JOIN key_value_times t USING (seq) WHERE k.key IS NOT NULL),
+n AS (
+  SELECT *, min(arrival_ms) OVER (
+    PARTITION BY key ORDER BY seq DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS valid_to_ms FROM u)
+SELECT key, seq, value, arrival_ms AS valid_from_ms, valid_to_ms
+FROM n WHERE valid_to_ms IS NULL OR valid_to_ms > arrival_ms
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.time import HOUR_MS, MINUTE_MS, floor_to
 from tributary.operators.dedup import SENSOR_POSITION, distinct_positions, distinct_positions_within, first_by_order
+from tributary.operators.ranges import middle, with_neighbours
 from tributary.operators.sessions import session_average
 from tributary.operators.windows import all_present, assign_tumbling_window, window_average
 from tributary.operators.quality import flag_required
@@ -317,3 +318,47 @@ SELECT count(*) AS rows,
        min(reading_ts) AS min_reading_ts, max(reading_ts) AS max_reading_ts
 FROM sensor_readings
 """
+
+
+# Readings before and after a reading that it is compared with, and how far it may be off their median.
+SPIKE_REACH = 5
+MAX_DEVIATION = 10.0
+
+
+def mark_spikes(readings: DataFrame, max_deviation: float = MAX_DEVIATION) -> DataFrame:
+    """Each usable reading once, with ``median_temperature`` of its surroundings and whether it is a ``spike``.
+
+    Surroundings are the five readings of the same sensor before it, itself
+    and the five after it, by event time. Readings that lack a sensor, a time
+    or a finite temperature are left out.
+    """
+    finite = ~F.isnan("temperature") & (F.abs("temperature") < float("inf"))
+    usable = readings.where(all_present("sensor_id", "reading_ts", "temperature") & finite)
+    near = with_neighbours(usable, "sensor_id", ["reading_ts", *SENSOR_POSITION], "temperature", SPIKE_REACH)
+    median = near.withColumn("median_temperature", middle("neighbours")).drop("neighbours")
+    return median.withColumn("spike", F.abs(F.col("temperature") - F.col("median_temperature")) > max_deviation)
+
+
+def sensor_spike_job(spark: SparkSession, tables_dir: str, max_deviation: float = MAX_DEVIATION) -> DataFrame:
+    """Keep temperature spikes apart from the other readings, so that faulty values don't distort averages.
+
+    Both tables are written in one pass, under ``spike=true`` and
+    ``spike=false``; the spikes are returned.
+    """
+    marked = mark_spikes(read_table(spark, tables_dir, "sensor_readings"), max_deviation)
+    out = new_run_dir(spark, "sensor-spikes")
+    write_split(marked, "spike", out)
+    return read_split(spark, out, marked.schema).where("spike").select(
+        *SENSOR_POSITION, "sensor_id", "reading_ts", "temperature", "median_temperature")
+
+
+SENSOR_SPIKE_SQL = """
+WITH r AS (
+  SELECT DISTINCT src_partition, src_offset, sensor_id, reading_ts, temperature FROM sensor_readings
+  WHERE sensor_id IS NOT NULL AND reading_ts IS NOT NULL AND isfinite(temperature)),
+m AS (
+  SELECT *, median(temperature) OVER (
+    PARTITION BY sensor_id ORDER BY reading_ts, src_partition, src_offset
+    ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS median_temperature FROM r)
+SELECT * FROM m WHERE abs(temperature - median_temperature) > 10.0
+"""
