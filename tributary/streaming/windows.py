@@ -41,19 +41,19 @@ def windowed_average_stream(
     """Per sensor and window: mean temperature and count, emitted once the window closes.
 
     Copies of a message (equal ``src_partition, src_offset``) count once.
-    Copies share their window, so the copy state is keyed by position and
-    window: it is late, and evicted, by the same rule as the window itself
-    (window end at or before the watermark), which keeps it bounded.
+    They share their window, so a window's state is the set of its readings:
+    the few that one sensor sends in ``size_ms``, until the window closes.
     """
     usable = readings.where(all_present("sensor_id", "reading_ts", "temperature"))
     timed = event_time_watermark(usable, "reading_ts", delay_ms)
-    windowed = timed.withColumn("window", F.window("event_time", f"{size_ms} milliseconds"))
-    unique = windowed.dropDuplicates(["src_partition", "src_offset", "window"])
-    agg = unique.groupBy("sensor_id", "window").agg(
-        F.avg("temperature").alias("temperature"), F.count(F.lit(1)).alias("reading_count")
-    )
+    window = F.window("event_time", f"{size_ms} milliseconds").alias("window")
+    distinct = F.collect_set(F.struct("src_partition", "src_offset", "temperature"))
+    agg = timed.groupBy("sensor_id", window).agg(distinct.alias("readings"))
+    total = F.aggregate("readings.temperature", F.lit(0.0), lambda total, one: total + one)
+    count = F.size("readings").cast("long")
     return agg.select(
-        "sensor_id", F.unix_millis(F.col("window.end")).alias("window_end_ms"), "temperature", "reading_count"
+        "sensor_id", F.unix_millis(F.col("window.end")).alias("window_end_ms"),
+        (total / count).alias("temperature"), count.alias("reading_count"),
     )
 
 
@@ -96,8 +96,6 @@ def run_window_average(spark: SparkSession, inbox: str, out: str, checkpoint: st
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
             write_batch(batch, out, "windows", batch_id, "parquet")
             write_batch(batch.select(window_line().alias("value")), out, "lines", batch_id, "text")
         finally:
