@@ -5,7 +5,9 @@ m + 1 - q - k*q of the item's q-grams with it, and their positions in document
 and item differ by nearly the same amount: they lie in a narrow diagonal band.
 Shared q-grams are counted in bands that overlap by half, so any k + 1
 neighbouring diagonals lie in one of them. Bands that reach the bound are
-verified by banded alignment. The benchmark is taken in blocks of bounded
+verified by banded alignment. A q-gram that an item repeats in close succession
+counts for all bands in between at once, so that ruler lines and the like take
+time in proportion to their length. The benchmark is taken in blocks of bounded
 size, each sent to all tasks; documents are never shuffled.
 """
 
@@ -22,11 +24,16 @@ from pyspark.sql import functions as F
 from tributary.llm.frames import ids_and_texts, read_documents
 from tributary.sources.tables import table_path
 
-GRAM = 12
+#: The bound is above zero for items of any length as long as GRAM * EDIT_RATE is at most a half.
+GRAM = 10
 #: Edits allowed for each byte of an item.
 EDIT_RATE = 0.05
 #: Bytes of benchmark text that are searched for at once.
 BLOCK_BYTES = 4_000_000
+#: A q-gram that an item repeats counts as at most about this many groups of places.
+GROUPS = 16
+#: Diagonals aligned at once.
+STRIP = 65_536
 PRESENCE_BITS = 22
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LEAK = "doc_id long, item_id long, edits int, similarity double"
@@ -45,7 +52,7 @@ def gram_hashes(data: bytes) -> np.ndarray:
     two = codes[:-1] * MULTIPLIER + codes[1:]
     four = two[:-2] * (MULTIPLIER * MULTIPLIER) + two[2:]
     power = MULTIPLIER * MULTIPLIER * MULTIPLIER * MULTIPLIER
-    hashes = (four[:-8] * power + four[4:-4]) * power + four[8:]
+    hashes = (four[:-6] * power + four[4:-2]) * (MULTIPLIER * MULTIPLIER) + two[8:]
     return (hashes ^ (hashes >> np.uint64(31))) * MULTIPLIER
 
 
@@ -56,8 +63,8 @@ def least_edits(item: bytes, data: bytes, first: int, last: int) -> int:
     low, high = max(first, 0), min(first + len(codes), len(data))
     if high > low:
         codes[low - first:high - first] = np.frombuffer(data, np.uint8)[low:high]
-    place = np.arange(width)
-    row = np.zeros(width, np.int64)
+    place = np.arange(width, dtype=np.int32)
+    row = np.zeros(width, np.int32)
     for at, byte in enumerate(item):
         best = row + (codes[at:at + width] != byte)
         best[:-1] = np.minimum(best[:-1], row[1:] + 1)
@@ -72,18 +79,22 @@ class GramIndex:
         self.items = [(i, t) for i, t in items if len(t) >= GRAM]
         self.short = [(i, t) for i, t in items if 0 < len(t) < GRAM]
         sizes = np.array([len(t) for _, t in self.items], np.int64)
-        # For the shortest items fewer edits are allowed, so that one shared q-gram is always needed.
-        self.edits = np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes - GRAM) // GRAM)
+        self.edits = (sizes * EDIT_RATE).astype(np.int64)
         self.needed = sizes + 1 - GRAM - self.edits * GRAM
         found = [gram_hashes(t) for _, t in self.items]
         hashes = np.concatenate([np.zeros(0, np.uint64), *found])
         owner = np.repeat(np.arange(len(found)), [len(h) for h in found])
         offset = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(h)) for h in found]])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.owner, self.offset = hashes[order], owner[order], offset[order]
+        self.band = 2 * (int(self.edits.max(initial=0)) + 1)
+        order = np.lexsort((offset, owner, hashes))
+        hashes, owner, offset = hashes[order], owner[order], offset[order]
+        far = np.diff(offset) > np.maximum(self.band, sizes[owner[1:]] // GROUPS)
+        new = np.concatenate([[True], (np.diff(owner) != 0) | (hashes[1:] != hashes[:-1]) | far])[:len(hashes)]
+        start = np.flatnonzero(new)
+        self.hashes, self.owner = hashes[start], owner[start]
+        self.from_offset, self.to_offset = offset[start], offset[np.append(start[1:], len(hashes)) - 1][:len(start)]
         self.present = np.zeros(1 << PRESENCE_BITS, bool)
         self.present[self.hashes >> np.uint64(64 - PRESENCE_BITS)] = True
-        self.band = 2 * (int(self.edits.max(initial=0)) + 1)
         self.reach = int((sizes + self.edits).max(initial=0))
         self.fewest = int(self.needed.min(initial=1 << 40))
 
@@ -105,21 +116,45 @@ class GramIndex:
         low = np.searchsorted(self.hashes, hashes[at], "left")
         count = np.searchsorted(self.hashes, hashes[at], "right") - low
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        owner, diagonal = self.owner[entry], np.repeat(at, count) - self.offset[entry]
-        half = self.band // 2
-        bands = np.concatenate([2 * (diagonal // self.band), 2 * ((diagonal + half) // self.band) + 1])
-        keys, hits = np.unique(np.stack([np.tile(owner, 2), bands]), axis=1, return_counts=True)
-        best: dict[int, int] = {}
-        for item, band in keys[:, hits >= self.needed[keys[0]]].T.tolist():
-            first = band // 2 * self.band - (half if band % 2 else 0)
+        place, best = np.repeat(at, count), {}
+        stretches = self._dense_stretches(self.owner[entry], place - self.to_offset[entry], place - self.from_offset[entry])
+        for item, parts in stretches.items():
             text, budget = self.items[item][1], int(self.edits[item])
-            if best.get(item) == 0:
-                continue
-            edits = 0 if text in data else least_edits(text, data, first - budget, first + self.band + budget)
-            if edits <= budget:
-                best[item] = min(edits, best.get(item, edits))
+            if text in data:
+                best[item] = 0
+            elif budget:
+                edits = min(least_edits(text, data, first - budget, min(first + STRIP, end) + budget)
+                            for start, end in parts for first in range(start, end, STRIP))
+                if edits <= budget:
+                    best[item] = edits
         return found + [(self.items[k][0], e, 1 - e / len(self.items[k][1])) for k, e in best.items()]
 
+    def _dense_stretches(self, owner: np.ndarray, low: np.ndarray, high: np.ndarray) -> dict[int, list[list[int]]]:
+        """For each item the diagonals (end excluded) of bands with enough hits; a hit lies on ``low`` to ``high``."""
+        if not len(owner):
+            return {}
+        half = self.band // 2
+        shifts = np.repeat([0, half], len(owner))
+        first, last = (np.tile(low, 2) + shifts) // self.band, (np.tile(high, 2) + shifts) // self.band
+        lowest = int(first.min())
+        span = int(last.max()) - lowest + 2
+        line = (2 * np.tile(owner, 2) + (shifts > 0)) * span - lowest
+        # A hit counts from its first band on, and no more after its last.
+        keys, event = np.unique(np.concatenate([line + first, line + last + 1]), return_inverse=True)
+        change = np.bincount(event[:len(line)], minlength=len(keys)) - np.bincount(event[len(line):], minlength=len(keys))
+        dense = np.flatnonzero(np.cumsum(change) >= self.needed[np.minimum(keys // span // 2, len(self.needed) - 1)])
+        lines, bands = np.divmod(keys[dense], span)
+        starts = (bands + lowest) * self.band - lines % 2 * half
+        ends = starts + (keys[dense + 1] - keys[dense]) * self.band
+        stretches: dict[int, list[list[int]]] = {}
+        for item, start, end in sorted(zip((lines // 2).tolist(), starts.tolist(), ends.tolist())):
+            parts = stretches.setdefault(item, [])
+            if parts and start <= parts[-1][1]:
+                parts[-1][1] = max(parts[-1][1], end)
+            else:
+                parts.append([start, end])
+        return stretches
+
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes]]]:
     """The items of ``benchmark`` in blocks of at most about BLOCK_BYTES."""
