@@ -50,7 +50,7 @@ def current_spans(versions: DataFrame, key: str, rank: str, arrived: str, ranges
 
 def with_neighbours(
     df: DataFrame, key: str, order: Sequence[str], value: str, reach: int,
-    ranges: int | None = None, block: int = 100_000,
+    ranges: int | None = None, block: int = 10_000,
 ) -> DataFrame:
     """``df`` with ``neighbours``: the sorted values of a row, the ``reach`` before and the ``reach`` after it.
 
