@@ -6,12 +6,18 @@ So only those suffixes are compared, with the bytes around them.
 
 1. Each task samples the suffixes of its texts, settles copies within its
    batch, and deals the rest into buckets by their leading bytes. Splitters
-   drawn from a sample of the documents bound the buckets.
-2. Each bucket sorts its suffixes by leading bytes, surroundings and document.
-   Equal surroundings in an earlier document settle a suffix. Where only the
-   leading bytes agree, the surroundings differ somewhere near.
+   drawn from a sample of the documents bound the buckets. Where one lead is so
+   frequent that a splitter falls on it, its suffixes are shared out further by
+   their surroundings, so that no bucket grows with the most frequent passage.
+2. Each bucket sorts its suffixes by leading bytes and surroundings, word by
+   word. Equal surroundings in an earlier document settle a suffix. Where only
+   the leading bytes agree, the surroundings differ somewhere near.
 3. For those the surrounding bytes are fetched, and every string of LENGTH
-   bytes through the suffix start is compared on its own.
+   bytes through the suffix start is compared on its own: within the group of
+   its lead, or, for leads that lie across the boundary of buckets, by hash of
+   the string over all buckets.
+
+Texts of any length are worked on whole; one text must fit in a task's memory.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.frames import ids_and_texts, in_slices, read_documents
+from tributary.llm.frames import ids_and_texts, in_slices, read_documents, whole_groups
 from tributary.session import new_run_dir
 
 LENGTH = 50
@@ -35,8 +41,13 @@ BEFORE = LENGTH - GRAM
 BASE = 0x9E3779B97F4A7C15
 #: Documents, by hash of the id, whose suffixes set the splitters: one in so many.
 SPLITTER_SAMPLE = 200
-RECORD = (("lead", "<u8"), ("around", "<u8"), ("doc_id", "<i8"), ("at", "<i4"), ("reach", "u1"), ("settled", "u1"))
-SPAN = "doc_id long, start int, end int, lead long"
+#: Sampled leads per bucket that the splitters are chosen from.
+LEADS_PER_BUCKET = 50
+#: Shares into which the holders of one string are dealt where it lies across buckets.
+SHARES = 16
+RECORD = (("lead", f"S{GRAM}"), ("around", "<u8"), ("doc_id", "<i8"), ("at", "<i4"), ("reach", "u1"), ("settled", "u1"))
+#: A span to remove, or (``lead`` not null) a place to look at closely; ``crossing``: its lead lies across buckets.
+SPAN = "doc_id long, start int, end int, lead long, crossing boolean"
 
 
 def _powers(size: int, base: int, cache: dict[int, np.ndarray] = {}) -> np.ndarray:
@@ -88,7 +99,7 @@ def _suffixes(text: bytes, doc_id: int) -> np.ndarray:
     if len(at):
         low, high = np.maximum(at - BEFORE, 0), np.minimum(at + LENGTH, len(data))
         wide = data.astype(np.uint64)
-        found["lead"] = string_hashes(wide, at, at + GRAM)
+        found["lead"] = np.lib.stride_tricks.sliding_window_view(data, GRAM)[at].view(f"S{GRAM}")[:, 0]
         # Surroundings cut off by the edge of a text only equal those cut off alike.
         found["around"] = string_hashes(wide, low, high) + (at - low).astype(np.uint64) * np.uint64(977)
         found["doc_id"], found["at"] = doc_id, at
@@ -96,15 +107,50 @@ def _suffixes(text: bytes, doc_id: int) -> np.ndarray:
     return found
 
 
-def _settle(found: np.ndarray) -> np.ndarray:
-    """Sort by lead, surroundings and document; settle suffixes whose surroundings an earlier document holds."""
-    found = found[np.lexsort((found["doc_id"], found["around"], found["lead"]))]
-    fresh = np.ones(len(found), bool)
-    fresh[1:] = (found["lead"][1:] != found["lead"][:-1]) | (found["around"][1:] != found["around"][:-1])
-    if len(found):
-        first = found["doc_id"][fresh][np.cumsum(fresh) - 1]
-        found["settled"] |= found["doc_id"] > first
-    return found
+def lead_words(leads: np.ndarray) -> np.ndarray:
+    """Leading bytes as rows of integers that sort like them."""
+    return np.ascontiguousarray(leads).view(">u8").reshape(len(leads), -1).astype(np.uint64)
+
+
+def multikey_order(keys: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Order of rows by ``keys``, and per key where rows begin that differ in it or in one before.
+
+    Each further key only sorts the rows that all keys before it left tied.
+    """
+    order = np.argsort(keys[0])
+    fresh = np.ones(len(order) + 1, bool)
+    fresh[1:-1] = keys[0][order[1:]] != keys[0][order[:-1]]
+    starts = [np.flatnonzero(fresh[:-1])]
+    for key in keys[1:]:
+        tied = np.flatnonzero(~(fresh[:-1] & fresh[1:]))
+        group = np.cumsum(fresh[tied])
+        rows = order[tied]
+        rows = rows[np.lexsort((key[rows], group))]
+        order[tied] = rows
+        fresh[tied[1:]] |= key[rows[1:]] != key[rows[:-1]]
+        starts.append(np.flatnonzero(fresh[:-1]))
+    return order, starts
+
+
+def _settle(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by lead and surroundings, and settle suffixes whose surroundings an earlier document holds.
+
+    Also returns where each lead begins.
+    """
+    if not len(found):
+        return found, np.zeros(0, np.int64)
+    order, starts = multikey_order([*lead_words(found["lead"]).T, found["around"]])
+    found = found[order]
+    first = np.minimum.reduceat(found["doc_id"], starts[-1])
+    found["settled"] |= found["doc_id"] > np.repeat(first, np.diff(starts[-1], append=len(found)))
+    return found, starts[-2]
+
+
+def choose_buckets(splitters: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Bucket of each suffix; those of a lead that splitters fall on are shared out by their surroundings."""
+    low, high = (np.searchsorted(splitters, found["lead"], side) for side in ("left", "right"))
+    share = (found["around"] >> np.uint64(32)) * (high - low + 1).astype(np.uint64) >> np.uint64(32)
+    return low + share.astype(np.int64)
 
 
 def _pack(found: np.ndarray) -> bytes:
@@ -131,10 +177,10 @@ def _deal(splitters: np.ndarray):
                          zip(batch.column("doc_id").to_pylist(), batch.column("text"))]
                 if not sum(map(len, parts)):
                     continue
-                found = _settle(np.concatenate(parts))
-                bucket = np.searchsorted(splitters, found["lead"], "right")
+                found, _ = _settle(np.concatenate(parts))
+                bucket = choose_buckets(splitters, found)
                 bucket[found["settled"] > 0] = np.flatnonzero(found["settled"]) % (len(splitters) + 1)
-                order = np.lexsort((found["doc_id"], bucket))
+                order = np.argsort(bucket, kind="stable")
                 found, bucket = found[order], bucket[order]
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
                 yield pa.RecordBatch.from_arrays(
@@ -144,28 +190,39 @@ def _deal(splitters: np.ndarray):
     return deal
 
 
-def _spans(doc_id, start, end, lead) -> pa.RecordBatch:
+def _spans(doc_id, start, end, lead=None, crossing=None) -> pa.RecordBatch:
+    size = len(doc_id)
     return pa.RecordBatch.from_arrays(
         [pa.array(doc_id, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
-         pa.array(lead, pa.int64())], ["doc_id", "start", "end", "lead"])
+         pa.nulls(size, pa.int64()) if lead is None else pa.array(lead, pa.int64()),
+         pa.nulls(size, pa.bool_()) if crossing is None else pa.array(crossing, pa.bool_())],
+        ["doc_id", "start", "end", "lead", "crossing"])
 
 
-def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans held by earlier documents (lead null), and suffixes to look at more closely (start and end hold their place)."""
-    with np.errstate(over="ignore"):
-        found = np.concatenate([np.zeros(0, list(RECORD)), *[
-            _unpack(blob) for batch in batches for blob in batch.column("suffixes").to_pylist()]])
-        done, found = found[found["settled"] > 0], _settle(found[found["settled"] == 0])
-        fresh = np.flatnonzero(np.diff(found["lead"], prepend=~found["lead"][:1]))
-        size = np.diff(fresh, append=len(found))
-        if len(found):
-            mixed = np.minimum.reduceat(found["around"], fresh) != np.maximum.reduceat(found["around"], fresh)
-            mixed &= np.minimum.reduceat(found["doc_id"], fresh) != np.maximum.reduceat(found["doc_id"], fresh)
-            near = found[np.repeat(mixed, size) & (found["settled"] == 0)]
-            yield _spans(near["doc_id"], near["at"], near["at"], near["lead"].view(np.int64))
-        done = np.concatenate([done, found[found["settled"] > 0]])
-        none = pa.nulls(len(done), pa.int64())
-        yield _spans(done["doc_id"], np.maximum(done["at"] - BEFORE, 0), done["at"] + done["reach"], none)
+def _compare_bucket(splitters: np.ndarray):
+    """Spans held by earlier documents, and suffixes to look at more closely (start and end hold their place)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            found = np.concatenate([np.zeros(0, list(RECORD)), *[
+                _unpack(blob) for batch in batches for blob in batch.column("suffixes").to_pylist()]])
+            done = found[found["settled"] > 0]
+            found, fresh = _settle(found[found["settled"] == 0])
+            if len(found):
+                leads = found["lead"][fresh]
+                crossing = np.searchsorted(splitters, leads, "left") < np.searchsorted(splitters, leads, "right")
+                mixed = np.minimum.reduceat(found["around"], fresh) != np.maximum.reduceat(found["around"], fresh)
+                mixed &= np.minimum.reduceat(found["doc_id"], fresh) != np.maximum.reduceat(found["doc_id"], fresh)
+                size = np.diff(fresh, append=len(found))
+                close = np.repeat(mixed | crossing, size) & (found["settled"] == 0)
+                near = found[close]
+                first, second = lead_words(near["lead"]).T
+                key = (first * np.uint64(BASE) ^ second) * np.uint64(BASE)
+                yield _spans(near["doc_id"], near["at"], near["at"], key.view(np.int64), np.repeat(crossing, size)[close])
+            done = np.concatenate([done, found[found["settled"] > 0]])
+            yield _spans(done["doc_id"], np.maximum(done["at"] - BEFORE, 0), done["at"] + done["reach"])
+
+    return compare
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,41 +233,71 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             at = [p["start"] for p in places]
             size = len(data) - BEFORE - LENGTH
             yield pa.RecordBatch.from_arrays([
-                pa.array([p["lead"] for p in places], pa.int64()), pa.array([doc_id] * len(at), pa.int64()),
-                pa.array(at, pa.int32()), pa.array([size] * len(at), pa.int32()),
+                pa.array([p["lead"] for p in places], pa.int64()), pa.array([p["crossing"] for p in places], pa.bool_()),
+                pa.array([doc_id] * len(at), pa.int64()), pa.array(at, pa.int32()), pa.array([size] * len(at), pa.int32()),
                 pa.array([data[a:a + BEFORE + LENGTH] for a in at], pa.binary())],
-                ["lead", "doc_id", "at", "size", "around"])
+                ["lead", "crossing", "doc_id", "at", "size", "around"])
+
+
+def _strings(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per offset around the suffixes of ``batch``: the rows whose string of LENGTH bytes there is real, and its hashes."""
+    at, size = (batch.column(c).to_numpy().astype(np.int64) for c in ("at", "size"))
+    around = np.frombuffer(b"".join(batch.column("around").to_pylist()), np.uint8).reshape(len(at), -1)
+    powers = _powers(LENGTH, BASE)
+    for offset in range(BEFORE + 1):
+        start = at - BEFORE + offset
+        real = np.flatnonzero((start >= 0) & (start + LENGTH <= size))
+        codes = np.zeros(len(real), np.uint64)
+        for k in range(LENGTH):
+            codes += (around[real, offset + k].astype(np.uint64) + np.uint64(1)) * powers[k]
+        yield offset, real, codes
 
 
 def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the strings of LENGTH bytes at each offset around suffixes with equal leads."""
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return
-    table = pa.Table.from_batches(held)
-    lead, doc_id, at, size = (table[c].to_numpy().astype(np.int64) for c in ("lead", "doc_id", "at", "size"))
-    around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(len(lead), -1)
-    first, last = np.full(len(lead), LENGTH), np.full(len(lead), -1)
+    """Compare the strings of LENGTH bytes at each offset around suffixes with equal leads, which come together."""
+    for batch in whole_groups(batches, "lead"):
+        lead, doc_id, at = (batch.column(c).to_numpy().astype(np.int64) for c in ("lead", "doc_id", "at"))
+        first, last = np.full(len(lead), LENGTH), np.full(len(lead), -1)
+        with np.errstate(over="ignore"):
+            for offset, real, codes in _strings(batch):
+                order = np.lexsort((doc_id[real], codes, lead[real]))
+                row, codes = real[order], codes[order]
+                fresh = np.ones(len(row), bool)
+                fresh[1:] = (lead[row[1:]] != lead[row[:-1]]) | (codes[1:] != codes[:-1])
+                if len(row):
+                    held_before = row[doc_id[row] > doc_id[row][fresh][np.cumsum(fresh) - 1]]
+                    first[held_before] = np.minimum(first[held_before], offset)
+                    last[held_before] = offset
+        # Strings through one suffix start overlap, so what they cover has no gaps.
+        some = last >= 0
+        start = at - BEFORE
+        yield _spans(doc_id[some], (start + first)[some], (start + last)[some] + LENGTH)
+
+
+def _hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per string of LENGTH bytes around each suffix."""
     with np.errstate(over="ignore"):
-        powers = _powers(LENGTH, BASE)
-        for offset in range(BEFORE + 1):
-            start = at - BEFORE + offset
-            real = np.flatnonzero((start >= 0) & (start + LENGTH <= size))
-            codes = np.zeros(len(real), np.uint64)
-            for k in range(LENGTH):
-                codes += (around[real, offset + k].astype(np.uint64) + np.uint64(1)) * powers[k]
-            order = np.lexsort((doc_id[real], codes, lead[real]))
-            row, codes = real[order], codes[order]
-            fresh = np.ones(len(row), bool)
-            fresh[1:] = (lead[row[1:]] != lead[row[:-1]]) | (codes[1:] != codes[:-1])
-            if len(row):
-                held_before = row[doc_id[row] > doc_id[row][fresh][np.cumsum(fresh) - 1]]
-                first[held_before] = np.minimum(first[held_before], offset)
-                last[held_before] = offset
-    # Strings through one suffix start overlap, so what they cover has no gaps.
-    some = last >= 0
-    start = at - BEFORE
-    yield _spans(doc_id[some], (start + first)[some], (start + last)[some] + LENGTH, pa.nulls(int(some.sum()), pa.int64()))
+        for batch in in_slices(batches):
+            for offset, real, codes in _strings(batch) if batch.num_rows else ():
+                at = batch.column("at").to_numpy()[real]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(codes.view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[real]), pa.array(at),
+                     pa.array(at + np.int32(offset - BEFORE))], ["code", "doc_id", "at", "start"])
+
+
+def _spans_across_buckets(places: DataFrame) -> DataFrame:
+    """Spans around suffixes whose lead lies across buckets.
+
+    The first holder of each string is found by an aggregate that combines
+    before it shuffles; the holders then meet it in SHARES groups.
+    """
+    strings = places.mapInArrow(_hash_strings, "code long, doc_id long, at int, start int")
+    first = (strings.groupBy("code").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last").select("code", "first", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")))
+    share = F.pmod(F.hash("doc_id"), F.lit(SHARES)).alias("share")
+    return (strings.select("*", share).join(first, ["code", "share"]).where("doc_id > first")
+            .groupBy("doc_id", "at").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end"))
+            .select("doc_id", "start", "end"))
 
 
 def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -218,29 +305,43 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
     spark = documents.sparkSession
     texts = ids_and_texts(documents, id_column, text_column).where("doc_id is not null")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = texts.where(F.abs(F.xxhash64("doc_id")) % SPLITTER_SAMPLE == 0).mapInArrow(_sample_leads, "lead long")
-    ranks = [k / buckets for k in range(1, buckets)]
-    splitters = np.sort(np.array(sample.approxQuantile("lead", ranks, 0.001) if ranks else [], np.float64))
-    # Leads are sampled with their sign bit off and one bit less.
-    splitters = splitters.astype(np.uint64) << np.uint64(1)
+    splitters = _choose_splitters(texts, buckets)
     folder = new_run_dir(spark, "repeats")
     (texts.mapInArrow(_deal(splitters), "bucket int, suffixes binary")
-     .repartition(buckets, "bucket").mapInArrow(_compare_bucket, SPAN).write.parquet(folder))
-    compared = spark.read.parquet(folder)
+     .repartition(buckets, "bucket").mapInArrow(_compare_bucket(splitters), SPAN).write.parquet(f"{folder}/buckets"))
+    compared = spark.read.parquet(f"{folder}/buckets")
     places = compared.where("lead is not null").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "lead")).alias("places"))
-    strings = (texts.join(places, "doc_id").select("doc_id", "text", "places")
-               .mapInArrow(_surroundings, "lead long, doc_id long, at int, size int, around binary")
-               .repartition(buckets, "lead").mapInArrow(_compare_strings, SPAN))
-    return compared.where("lead is null").union(strings).select("doc_id", "start", "end")
+        F.collect_list(F.struct("start", "lead", "crossing")).alias("places"))
+    (texts.join(places, "doc_id").select("doc_id", "text", "places")
+     .mapInArrow(_surroundings, "lead long, crossing boolean, doc_id long, at int, size int, around binary")
+     .write.parquet(f"{folder}/places"))
+    near = spark.read.parquet(f"{folder}/places")
+    within = (near.where("not crossing").repartition(buckets, "lead").sortWithinPartitions("lead")
+              .mapInArrow(_compare_strings, SPAN).select("doc_id", "start", "end"))
+    return (compared.where("lead is null").select("doc_id", "start", "end")
+            .union(within).union(_spans_across_buckets(near.where("crossing"))))
+
+
+def _choose_splitters(texts: DataFrame, buckets: int) -> np.ndarray:
+    """Leads, in order, that part the suffixes into ``buckets`` of about equal size; frequent leads repeat."""
+    sample = (texts.where(F.abs(F.xxhash64("doc_id")) % SPLITTER_SAMPLE == 0).mapInArrow(_sample_leads, "lead binary, draw long")
+              .orderBy("draw", "lead").limit(LEADS_PER_BUCKET * buckets).toArrow())
+    leads = np.sort(np.array(sample["lead"].to_pylist(), f"S{GRAM}"))
+    return leads[np.arange(1, buckets) * len(leads) // buckets] if len(leads) else leads
 
 
 def _sample_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The leads of all sampled suffixes with a number to draw them by."""
     with np.errstate(over="ignore"):
         for batch in batches:
-            for text in batch.column("text"):
-                leads = _suffixes(text.as_py().encode(), 0)["lead"] >> np.uint64(1)
-                yield pa.RecordBatch.from_arrays([pa.array(leads.view(np.int64))], ["lead"])
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                found = _suffixes(text.as_py().encode(), doc_id)
+                draw = (found["at"].astype(np.uint64) + np.uint64(doc_id % (1 << 63))) * np.uint64(BASE)
+                draw = (draw ^ draw >> np.uint64(31)) * np.uint64(BASE)
+                leads = found["lead"].tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([leads[k:k + GRAM] for k in range(0, len(leads), GRAM)], pa.binary()),
+                     pa.array(draw.view(np.int64))], ["lead", "draw"])
 
 
 def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
