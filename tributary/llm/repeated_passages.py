@@ -14,8 +14,8 @@ So only those suffixes are compared, with the bytes around them.
    the leading bytes agree, the surroundings differ somewhere near.
 3. For those the surrounding bytes are fetched, and every string of LENGTH
    bytes through the suffix start is compared on its own: within the group of
-   its lead, or, for leads that lie across the boundary of buckets, by hash of
-   the string over all buckets.
+   its lead, wherever the boundaries of buckets lay. A group too large for the
+   memory of one task is compared by the hash of each string instead.
 
 Texts of any length are worked on whole; one text must fit in a task's memory.
 """
@@ -43,11 +43,13 @@ BASE = 0x9E3779B97F4A7C15
 SPLITTER_SAMPLE = 200
 #: Sampled leads per bucket that the splitters are chosen from.
 LEADS_PER_BUCKET = 50
-#: Shares into which the holders of one string are dealt where it lies across buckets.
+#: Suffixes with one lead that a task compares at once, at about 400 bytes each.
+LARGEST_GROUP = 1_000_000
+#: Shares into which the holders of one string are dealt where the group of its lead is larger.
 SHARES = 16
 RECORD = (("lead", f"S{GRAM}"), ("around", "<u8"), ("doc_id", "<i8"), ("at", "<i4"), ("reach", "u1"), ("settled", "u1"))
-#: A span to remove, or (``lead`` not null) a place to look at closely; ``crossing``: its lead lies across buckets.
-SPAN = "doc_id long, start int, end int, lead long, crossing boolean"
+#: A span to remove, or (``lead`` not null) a place to look at closely.
+SPAN = "doc_id long, start int, end int, lead long"
 
 
 def _powers(size: int, base: int, cache: dict[int, np.ndarray] = {}) -> np.ndarray:
@@ -190,13 +192,11 @@ def _deal(splitters: np.ndarray):
     return deal
 
 
-def _spans(doc_id, start, end, lead=None, crossing=None) -> pa.RecordBatch:
-    size = len(doc_id)
+def _spans(doc_id, start, end, lead=None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(doc_id, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
-         pa.nulls(size, pa.int64()) if lead is None else pa.array(lead, pa.int64()),
-         pa.nulls(size, pa.bool_()) if crossing is None else pa.array(crossing, pa.bool_())],
-        ["doc_id", "start", "end", "lead", "crossing"])
+         pa.nulls(len(doc_id), pa.int64()) if lead is None else pa.array(lead, pa.int64())],
+        ["doc_id", "start", "end", "lead"])
 
 
 def _compare_bucket(splitters: np.ndarray):
@@ -210,15 +210,14 @@ def _compare_bucket(splitters: np.ndarray):
             found, fresh = _settle(found[found["settled"] == 0])
             if len(found):
                 leads = found["lead"][fresh]
+                # The rest of a lead that a splitter falls on may lie in other buckets.
                 crossing = np.searchsorted(splitters, leads, "left") < np.searchsorted(splitters, leads, "right")
                 mixed = np.minimum.reduceat(found["around"], fresh) != np.maximum.reduceat(found["around"], fresh)
                 mixed &= np.minimum.reduceat(found["doc_id"], fresh) != np.maximum.reduceat(found["doc_id"], fresh)
-                size = np.diff(fresh, append=len(found))
-                close = np.repeat(mixed | crossing, size) & (found["settled"] == 0)
-                near = found[close]
+                near = found[np.repeat(mixed | crossing, np.diff(fresh, append=len(found))) & (found["settled"] == 0)]
                 first, second = lead_words(near["lead"]).T
                 key = (first * np.uint64(BASE) ^ second) * np.uint64(BASE)
-                yield _spans(near["doc_id"], near["at"], near["at"], key.view(np.int64), np.repeat(crossing, size)[close])
+                yield _spans(near["doc_id"], near["at"], near["at"], key.view(np.int64))
             done = np.concatenate([done, found[found["settled"] > 0]])
             yield _spans(done["doc_id"], np.maximum(done["at"] - BEFORE, 0), done["at"] + done["reach"])
 
@@ -233,10 +232,10 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             at = [p["start"] for p in places]
             size = len(data) - BEFORE - LENGTH
             yield pa.RecordBatch.from_arrays([
-                pa.array([p["lead"] for p in places], pa.int64()), pa.array([p["crossing"] for p in places], pa.bool_()),
-                pa.array([doc_id] * len(at), pa.int64()), pa.array(at, pa.int32()), pa.array([size] * len(at), pa.int32()),
+                pa.array([p["lead"] for p in places], pa.int64()), pa.array([doc_id] * len(at), pa.int64()),
+                pa.array(at, pa.int32()), pa.array([size] * len(at), pa.int32()),
                 pa.array([data[a:a + BEFORE + LENGTH] for a in at], pa.binary())],
-                ["lead", "crossing", "doc_id", "at", "size", "around"])
+                ["lead", "doc_id", "at", "size", "around"])
 
 
 def _strings(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -285,8 +284,8 @@ def _hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                      pa.array(at + np.int32(offset - BEFORE))], ["code", "doc_id", "at", "start"])
 
 
-def _spans_across_buckets(places: DataFrame) -> DataFrame:
-    """Spans around suffixes whose lead lies across buckets.
+def _spans_by_string(places: DataFrame) -> DataFrame:
+    """Spans around suffixes with leads too frequent for one task.
 
     The first holder of each string is found by an aggregate that combines
     before it shuffles; the holders then meet it in SHARES groups.
@@ -311,15 +310,16 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
      .repartition(buckets, "bucket").mapInArrow(_compare_bucket(splitters), SPAN).write.parquet(f"{folder}/buckets"))
     compared = spark.read.parquet(f"{folder}/buckets")
     places = compared.where("lead is not null").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "lead", "crossing")).alias("places"))
+        F.collect_list(F.struct("start", "lead")).alias("places"))
     (texts.join(places, "doc_id").select("doc_id", "text", "places")
-     .mapInArrow(_surroundings, "lead long, crossing boolean, doc_id long, at int, size int, around binary")
+     .mapInArrow(_surroundings, "lead long, doc_id long, at int, size int, around binary")
      .write.parquet(f"{folder}/places"))
     near = spark.read.parquet(f"{folder}/places")
-    within = (near.where("not crossing").repartition(buckets, "lead").sortWithinPartitions("lead")
-              .mapInArrow(_compare_strings, SPAN).select("doc_id", "start", "end"))
+    frequent = near.groupBy("lead").count().where(F.col("count") > LARGEST_GROUP).select("lead")
+    grouped = (near.join(frequent, "lead", "left_anti").repartition(buckets, "lead").sortWithinPartitions("lead")
+               .mapInArrow(_compare_strings, SPAN).select("doc_id", "start", "end"))
     return (compared.where("lead is null").select("doc_id", "start", "end")
-            .union(within).union(_spans_across_buckets(near.where("crossing"))))
+            .union(grouped).union(_spans_by_string(near.join(frequent, "lead", "left_semi"))))
 
 
 def _choose_splitters(texts: DataFrame, buckets: int) -> np.ndarray:
