@@ -24,6 +24,8 @@ from tributary.session import new_run_dir
 
 SHINGLE_WORDS = 3
 DISTANCE = 2
+#: Documents with one fingerprint that may meet in one task to learn their group.
+MANY_COPIES = 10_000
 HASH_SEED = 42
 
 
@@ -111,13 +113,18 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "fingerprints")
-    fingerprints(documents, id_column, text_column, shingle_words).write.parquet(folder)
-    hashed = spark.read.parquet(folder)
-    codes = hashed.groupBy("code").agg(F.min("doc_id").alias("first_id"))
+    fingerprints(documents, id_column, text_column, shingle_words).write.parquet(f"{folder}/documents")
+    hashed = spark.read.parquet(f"{folder}/documents")
+    codes = hashed.groupBy("code").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     found = connected_components(near_links(codes.where("first_id is not null"), distance))
-    groups = codes.join(found, codes["first_id"] == found["node"], "left").select(
-        "code", F.coalesce("component", "first_id").alias("component_id"))
-    return hashed.join(groups, "code").select(
+    codes.join(found, codes["first_id"] == found["node"], "left").select(
+        "code", "copies", F.coalesce("component", "first_id").alias("component_id")).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    # Frequent fingerprints number at most one in MANY_COPIES rows, so each task can hold them all.
+    frequent = F.broadcast(groups.where(F.col("copies") > MANY_COPIES))
+    others = groups.where(F.col("copies") <= MANY_COPIES)
+    joined = hashed.join(frequent, "code").union(hashed.join(frequent, "code", "left_anti").join(others, "code"))
+    return joined.select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
