@@ -2,7 +2,9 @@ import random
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
+from tributary.operators import dedup
 from tributary.operators.ranges import middle, with_neighbours
 from tributary.operators.sessions import session_average
 from tributary.plans import sensors
@@ -38,6 +40,17 @@ def test_busy_sensor_hour_is_not_gathered_in_one_task(spark, query):
     assert "src_offset" in exchanges[-1]
 
 
+@pytest.mark.parametrize("query", [sensors.sensor_window_average_batch])
+def test_tasks_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100, raising=False)
+    rows = [(f"id:{k % 7}", 60_000 * k, 20.0, 0, k, 0) for k in range(3000)]
+    spark.createDataFrame(
+        rows, "sensor_id string, reading_ts long, temperature double, src_partition int, src_offset long, arrival_ms long"
+    ).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    held = query(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 20 and max(r["count"] for r in held) < 200
+
+
 def test_sessions_end_after_a_longer_pause_only(spark):
     times = [-7000, -2000, 3000, 8001, 20_000, 24_999, 25_000, 30_001]
     df = spark.createDataFrame([("a", t, float(t)) for t in times] + [("b", 8000, 1.0)], "k string, t long, v double")

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 SENSOR_POSITION = ("src_partition", "src_offset")
 TOPIC_POSITION = ("topic", "partition", "offset")
+#: Rows that one task holds at most, on average, where it groups whole rows in memory.
+ROWS_PER_TASK = 500_000
+
+
+def task_count(df: DataFrame) -> int:
+    """How many partitions ``df`` needs for ROWS_PER_TASK rows in each, or as many as there are cores."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
 
 
 def distinct_positions(df: DataFrame, position: Sequence[str] = SENSOR_POSITION) -> DataFrame:
@@ -23,15 +30,16 @@ def distinct_positions(df: DataFrame, position: Sequence[str] = SENSOR_POSITION)
 
 
 def distinct_positions_within(
-    df: DataFrame, group_cols: Sequence[str], position: Sequence[str] = SENSOR_POSITION
+    df: DataFrame, group_cols: Sequence[str], position: Sequence[str] = SENSOR_POSITION, tasks: int | None = None
 ) -> DataFrame:
     """Drop copies when every copy falls in the same group of ``group_cols``.
 
     Hash-partitioning on the group columns first lets the copy removal and a
     following ``groupBy(group_cols)`` share a single exchange instead of
-    shuffling once by position and again by group.
+    shuffling once by position and again by group. A task keeps all positions
+    of its rows, so the number of ``tasks`` follows that of the rows.
     """
-    return df.repartition(*group_cols).dropDuplicates([*group_cols, *position])
+    return df.repartition(tasks or task_count(df), *group_cols).dropDuplicates([*group_cols, *position])
 
 
 def first_by_order(
