@@ -40,7 +40,7 @@ def test_busy_sensor_hour_is_not_gathered_in_one_task(spark, query):
     assert "src_offset" in exchanges[-1]
 
 
-@pytest.mark.parametrize("query", [sensors.sensor_window_average_batch])
+@pytest.mark.parametrize("query", [sensors.sensor_window_average_batch, sensors.sensor_window_average_session])
 def test_tasks_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100, raising=False)
     rows = [(f"id:{k % 7}", 60_000 * k, 20.0, 0, k, 0) for k in range(3000)]
@@ -59,6 +59,20 @@ def test_sessions_end_after_a_longer_pause_only(spark):
                    ("a", 30_001, 30_001, 30_001.0, 1), ("b", 8000, 8000, 1.0, 1)]
 
 
+def test_sessions_of_any_length_are_whole(spark):
+    rng, at, rows, want = random.Random(5), -2_000_000, [], []
+    for _ in range(60):
+        at += rng.randrange(5001, 40_000)
+        start, n = at, rng.choice([1, 2, 30, 400])
+        for k in range(n):
+            at += rng.randrange(5001) if k else 0
+            rows.append(("a", at, 1.0))
+        want.append(("a", start, at, 1.0, n))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    assert sorted(tuple(r) for r in session_average(df, "k", "t", "v", 5000).collect()) == want
+
+
 def test_neighbours_reach_across_ranges_and_blocks(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["hot", "hot", "hot", "a"]), rng.randrange(200), k, round(rng.uniform(0, 50), 2)) for k in range(400)]

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.time import HOUR_MS, MINUTE_MS, floor_to
-from tributary.operators.dedup import SENSOR_POSITION, distinct_positions, distinct_positions_within, first_by_order
+from tributary.operators.dedup import (
+    SENSOR_POSITION, distinct_positions, distinct_positions_within, first_by_order, task_count,
+)
 from tributary.operators.ranges import middle, with_neighbours
-from tributary.operators.sessions import session_average
+from tributary.operators.sessions import block_of, session_average
 from tributary.operators.windows import all_present, assign_tumbling_window, window_average
 from tributary.operators.quality import flag_required
 from tributary.session import new_run_dir
@@ -70,9 +72,11 @@ def sensor_window_average_session(spark: SparkSession, tables_dir: str, pause_ms
 
     A session ends ``pause_ms`` after its last reading, so it covers the fixed windows of that length it touches.
     """
-    r = usable_readings(spark, tables_dir).withColumn("cell", floor_to("reading_ts", pause_ms))
+    r = usable_readings(spark, tables_dir).withColumn("block", block_of("reading_ts", pause_ms))
+    tasks = task_count(r)
     sessions = session_average(
-        distinct_positions_within(r, ["sensor_id", "cell"]), "sensor_id", "reading_ts", "temperature", pause_ms)
+        distinct_positions_within(r, ["sensor_id", "block"], tasks=tasks),
+        "sensor_id", "reading_ts", "temperature", pause_ms, tasks)
     return sessions.select(
         "sensor_id", F.col("first_ms").alias("session_start_ms"), (F.col("last_ms") + pause_ms).alias("session_end_ms"),
         F.col("average").alias("temperature"), F.col("count").alias("reading_count"))
