@@ -40,7 +40,8 @@ def test_busy_sensor_hour_is_not_gathered_in_one_task(spark, query):
     assert "src_offset" in exchanges[-1]
 
 
-@pytest.mark.parametrize("query", [sensors.sensor_window_average_batch, sensors.sensor_window_average_session])
+@pytest.mark.parametrize("query", [sensors.sensor_window_average_batch, sensors.sensor_window_stats,
+                                   sensors.sensor_window_average_session])
 def test_tasks_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100, raising=False)
     rows = [(f"id:{k % 7}", 60_000 * k, 20.0, 0, k, 0) for k in range(3000)]
