@@ -1,5 +1,6 @@
 import os
 import tempfile
+from functools import partial
 
 from tributary.streaming.windows import run_window_average
 
@@ -34,3 +35,21 @@ def test_late_rows_dropped_by_watermark_at_batch_start(spark):
     assert got == [("a", 5000, 3.0, 3), ("b", 5000, 7.0, 1)]
     lines = sorted(r.value for r in spark.read.text(f"{out}/lines").collect())
     assert lines == ["a 5000 3.0 3", "b 5000 7.0 1"]
+
+
+def test_each_slice_delivered_during_a_run_is_one_batch(spark, tmp_path):
+    inbox, out, ck = (str(tmp_path / name) for name in ("inbox", "out", "ck"))
+
+    def deliver(i):
+        rows = [(s, t, v, i, k, 0) for k, (s, t, v) in enumerate(BATCHES[i])]
+        spark.createDataFrame(
+            rows, "sensor_id string, reading_ts long, temperature double, src_partition int, src_offset long, arrival_ms long"
+        ).write.parquet(f"{inbox}/b{i}")
+
+    deliver(0)
+    run_window_average(spark, inbox, out, ck, [partial(deliver, i) for i in range(1, len(BATCHES))])
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/windows").select(
+        "sensor_id", "window_end_ms", "temperature", "reading_count").collect())
+    assert got == [("a", 5000, 3.0, 3), ("b", 5000, 7.0, 1)]
+    batches = [name for name in os.listdir(f"{ck}/commits") if name.isdigit()]
+    assert len(BATCHES) <= len(batches) <= len(BATCHES) + 1

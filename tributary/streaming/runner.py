@@ -54,6 +54,16 @@ def run_available_now(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def run_until_idle(writer: DataStreamWriter) -> StreamingQuery:
+    """Process batch after batch, also of what arrives meanwhile, until nothing is left; re-raise a failure."""
+    query = writer.trigger(processingTime="0 seconds").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 @contextmanager
 def stream_settings(spark: SparkSession, **settings: str) -> Iterator[None]:
     """Start queries under ``settings`` (dots written as ``__``, after ``spark.sql.``); they are put back afterwards.

@@ -1,18 +1,20 @@
 """Streaming tumbling-window averages with an event-time watermark.
 
-The job runs once per arrival slice (an hour of arrivals) with
-``availableNow`` and processes the slice in one batch. The watermark in force
-when a slice starts is the largest event time of all earlier slices minus the
-delay: a row whose window ends at or before it is dropped as late, and every
-window is emitted once, when it closes (append mode). The last run adds a
-batch without data, which closes the windows that the last slice's watermark
-passed. Windows still open after that are not emitted.
+The job processes each arrival slice (an hour of arrivals) in one batch. The
+watermark in force when a slice starts is the largest event time of all
+earlier slices minus the delay: a row whose window ends at or before it is
+dropped as late, and every window is emitted once, when it closes (append
+mode). A replay keeps one query running and delivers the next slice while a
+batch is written. After the last slice follows a batch without data, which
+closes the windows that its watermark passed. Windows still open after that
+are not emitted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from tributary.session import new_run_dir
 from tributary.sources.tables import read_table
 from tributary.streaming.fan_out import write_batch
 from tributary.streaming.replay import deliver
-from tributary.streaming.runner import read_parquet_stream, run_available_now
+from tributary.streaming.runner import read_parquet_stream, run_available_now, run_until_idle, stream_settings
 
 WINDOW_MS = 5_000
 DELAY_MS = 5_000
@@ -65,46 +67,36 @@ def window_line() -> F.Column:
     )
 
 
-@contextmanager
-def late_by_current_watermark(spark: SparkSession, closing: bool) -> Iterator[None]:
-    """Queries started inside judge a batch's rows by the watermark at its start.
+#: Judge a batch's rows by the watermark at its start. By default Spark takes the one before, so that one windowed
+#: aggregate can feed another; no query here does. A batch without data follows when the watermark has moved.
+WATERMARK_AT_START = {
+    "streaming__statefulOperator__allowMultiple": "false", "streaming__noDataMicroBatches__enabled": "true"}
 
-    Spark's default judges them by the watermark one batch older, to let one
-    windowed aggregate feed another; no query here does. With ``closing``, a
-    batch without data follows whenever the watermark has moved.
-    """
-    wanted = {
-        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(closing).lower(),
-    }
-    before = {key: spark.conf.get(key) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
-def run_window_average(spark: SparkSession, inbox: str, out: str, checkpoint: str, closing: bool = True) -> None:
+
+def run_window_average(
+    spark: SparkSession, inbox: str, out: str, checkpoint: str, slices: Iterable[Callable[[], None]] = ()
+) -> None:
     """One incremental run: new files of ``inbox`` in, closed windows out (Parquet and text lines).
 
-    Without ``closing``, windows that this run's own rows close are emitted by the next run.
+    Each of ``slices`` adds files to ``inbox``. It is called during the batch before, and its files are the next batch.
     """
+    to_come = iter(slices)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(batch, out, "windows", batch_id, "parquet")
-            write_batch(batch.select(window_line().alias("value")), out, "lines", batch_id, "text")
+            with ThreadPoolExecutor(1) as beside:
+                coming = beside.submit(next(to_come, lambda: None))
+                write_batch(batch, out, "windows", batch_id, "parquet")
+                write_batch(batch.select(window_line().alias("value")), out, "lines", batch_id, "text")
+                coming.result()
         finally:
             batch.unpersist()
 
     stream = windowed_average_stream(read_parquet_stream(spark, inbox, SENSOR_READINGS))
     writer = stream.writeStream.outputMode("append").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    with late_by_current_watermark(spark, closing):
-        run_available_now(writer)
+    with stream_settings(spark, **WATERMARK_AT_START):
+        run_until_idle(writer) if slices else run_available_now(writer)
 
 
 def arrival_hours(df: DataFrame) -> list[str]:
@@ -123,9 +115,13 @@ def sensor_window_average_job(spark: SparkSession, tables_dir: str) -> DataFrame
     emitted = windowed_average_stream(readings).schema
     write_batch(spark.createDataFrame([], emitted), out, "windows", -1, "parquet")
     buckets = arrival_hours(readings)
-    for bucket in buckets:
+
+    def deliver_hour(bucket: str) -> None:
         deliver(spark.read.schema(SENSOR_READINGS).parquet(f"{hours}/bucket={bucket}"), inbox, bucket)
-        run_window_average(spark, inbox, out, checkpoint, closing=bucket == buckets[-1])
+
+    if buckets:
+        deliver_hour(buckets[0])
+        run_window_average(spark, inbox, out, checkpoint, [partial(deliver_hour, bucket) for bucket in buckets[1:]])
     return spark.read.schema(emitted).parquet(f"{out}/windows").select(*emitted.names)
 
 
