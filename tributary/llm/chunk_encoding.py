@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm.frames import ids_and_texts, read_documents
+from tributary.llm.frames import ids_and_texts, in_slices, read_documents
 from tributary.llm.word_memo import PieceMemo, WordIds
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -26,6 +26,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 WINDOW = 8
 CHUNK_LENGTH = 128
 MEMO_CHUNKS = 50_000
+#: Documents whose ids and decoded texts a task holds at once.
+BATCH_ROWS = 200
 MULTIPLIER = np.uint32(0x9E3779B1)
 
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.string()), ("decoded", pa.string())])
@@ -48,38 +50,34 @@ def chunk_ends(data: bytes) -> list[int]:
 
 
 class ChunkEncoder:
-    """Encodes and decodes UTF-8 texts; an encoding is (number of tokens, ids as text, decoded text)."""
+    """Encodes and decodes UTF-8 texts; an encoding is (number of tokens, ids as text, decoded text).
+
+    Words and chunks are remembered as packed ids alone. Both texts are written from the ids of a whole document.
+    """
 
     def __init__(self, tokenizer_path: str):
         self.ids_of = WordIds(tokenizer_path, lower_case=True)
         tokenizer = self.ids_of.tokenizer
-        self.decoded = [tokenizer.decode([i], skip_special_tokens=False) for i in range(tokenizer.get_vocab_size())]
+        size = tokenizer.get_vocab_size()
+        self.kind = np.min_scalar_type(size)
+        self.numbers = [str(i) for i in range(size)]
+        self.decoded = [tokenizer.decode([i], skip_special_tokens=False) for i in range(size)]
         self.words = PieceMemo(self.encode_word)
-        self.chunks: dict[bytes, tuple[bytes, bytes, tuple[int, str, str]]] = {}
+        self.chunks: dict[bytes, tuple[bytes, bytes, bytes]] = {}
         self.met = np.zeros(1 << 22, bool)
 
-    def encode_word(self, word: bytes) -> tuple[int, str, str]:
-        ids = self.ids_of(word.decode())
-        return len(ids), " ".join(map(str, ids)), " ".join(map(self.decoded.__getitem__, ids))
-
-    def join(self, parts: list[tuple[int, str, str]]) -> tuple[int, str, str]:
-        """Decoded tokens are parted by blanks, as ids are; words may give no token at all."""
-        if not parts:
-            return 0, "", ""
-        counts, ids, texts = zip(*parts)
-        if 0 in counts:
-            ids, texts = [i for i in ids if i], [t for n, t in zip(counts, texts) if n]
-        return sum(counts), " ".join(ids), " ".join(texts)
-
-    def encode_chunk(self, chunk: bytes) -> tuple[bytes, bytes, tuple[int, str, str]]:
-        """The word parts at both ends of a chunk with white space, and the encoding of what lies between."""
+    def encode_word(self, word: bytes) -> bytes:
+        return np.array(self.ids_of(word.decode()), self.kind).tobytes()
+
+    def encode_chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes]:
+        """The word parts at both ends of a chunk with white space, and the ids of what lies between."""
         known = self.chunks.get(chunk)
         if known:
             return known
         words = chunk.split()
         head = b"" if chunk[:1].isspace() else words.pop(0)
         tail = words.pop() if words and not chunk[-1:].isspace() else b""
-        made = head, tail, self.join(self.words.look_up(words))
+        made = head, tail, b"".join(self.words.look_up(words))
         place = hash(chunk) & (len(self.met) - 1)
         if self.met[place]:
             if len(self.chunks) >= MEMO_CHUNKS:
@@ -101,13 +99,13 @@ class ChunkEncoder:
             joint = b"".join([*open_word, head])
             if joint:
                 parts.append(self.words[joint])
-            if middle[0]:
-                parts.append(middle)
+            parts.append(middle)
             open_word = [tail]
         joint = b"".join(open_word)
         if joint:
             parts.append(self.words[joint])
-        return self.join(parts)
+        ids = np.frombuffer(b"".join(parts), self.kind).tolist()
+        return len(ids), " ".join(map(self.numbers.__getitem__, ids)), " ".join(map(self.decoded.__getitem__, ids))
 
 
 _encoders: dict[str, ChunkEncoder] = {}
@@ -125,7 +123,7 @@ def _encode_batches(path: str, digests: bool):
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
-        for batch in batches:
+        for batch in in_slices(batches, BATCH_ROWS):
             rows = []
             for text in batch.column("text"):
                 n, ids, decoded = encoder.encode(text.as_py())
