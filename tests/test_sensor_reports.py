@@ -52,6 +52,22 @@ def test_tasks_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, query):
     assert len(held) > 20 and max(r["count"] for r in held) < 200
 
 
+@pytest.mark.parametrize("query", [sensors.sensor_window_average_batch, sensors.sensor_window_stats])
+def test_stopped_clock_does_not_fill_one_task(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(sensors, "RUN_OFFSETS", 50, raising=False)
+    # Made up: a sensor whose clock stands still, each of its messages delivered twice.
+    rows = [("id:0", 1000, float(k), 3, k, 0) for k in range(3000)] * 2
+    spark.createDataFrame(
+        rows, "sensor_id string, reading_ts long, temperature double, src_partition int, src_offset long, arrival_ms long"
+    ).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    df = query(spark, str(tmp_path))
+    (row,) = df.collect()
+    assert {3000, 1499.5} <= set(row)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    raw = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line][-1]
+    assert "src_partition" in raw and "run" in raw
+
+
 def test_sessions_end_after_a_longer_pause_only(spark):
     times = [-7000, -2000, 3000, 8001, 20_000, 24_999, 25_000, 30_001]
     df = spark.createDataFrame([("a", t, float(t)) for t in times] + [("b", 8000, 1.0)], "k string, t long, v double")

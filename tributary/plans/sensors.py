@@ -26,6 +26,8 @@ from tributary.streaming.sinks import read_split, write_split
 PERCENTILE_ACCURACY = 500
 # Relative standard deviation of approximate distinct counts: well inside a 5% budget.
 DISTINCT_RSD = 0.01
+# Offsets of a source partition whose readings of one short window are worked on together.
+RUN_OFFSETS = 100_000
 
 
 def usable_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,11 +36,32 @@ def usable_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.where(all_present("sensor_id", "reading_ts", "temperature"))
 
 
+def _window_figures(r: DataFrame, group: list[str]) -> DataFrame:
+    """Per short window (``group``), each message once: readings, temperatures among them, their sum, least and largest.
+
+    Readings are dealt out by runs of offsets within a window. A window mostly
+    lies in one run, but one that a stopped clock fills with readings of many
+    days has many, so no task gathers it.
+    """
+    tasks = task_count(r)
+    part = [*group, "src_partition", "run"]
+    r = distinct_positions_within(r.withColumn("run", F.expr(f"src_offset div {RUN_OFFSETS}")), part, tasks=tasks)
+    parts = r.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("readings"), F.count("temperature").alias("temperatures"),
+        F.sum("temperature").alias("total"), F.min("temperature").alias("least"), F.max("temperature").alias("largest"))
+    return parts.repartition(tasks, *group).groupBy(*group).agg(
+        *[F.sum(c).alias(c) for c in ("readings", "temperatures", "total")],
+        F.min("least").alias("least"), F.max("largest").alias("largest"))
+
+
 def _windowed_average(spark: SparkSession, tables_dir: str, size_ms: int) -> DataFrame:
     r = usable_readings(spark, tables_dir).withColumn("window_end_ms", floor_to("reading_ts", size_ms) + size_ms)
     group = ["sensor_id", "window_end_ms"]
+    if size_ms <= MINUTE_MS:
+        return _window_figures(r, group).select(
+            *group, (F.col("total") / F.col("readings")).alias("temperature"), F.col("readings").alias("reading_count"))
     # A busy sensor's long window may hold much of the table, so its rows are spread by position.
-    r = distinct_positions_within(r, group) if size_ms <= MINUTE_MS else distinct_positions(r, [*group, *SENSOR_POSITION])
+    r = distinct_positions(r, [*group, *SENSOR_POSITION])
     return window_average(r, "sensor_id", "reading_ts", "temperature", size_ms)
 
 
@@ -101,13 +124,11 @@ def sensor_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-sensor one-minute windows: readings, missing temperatures, min, max and mean."""
     r = read_table(spark, tables_dir, "sensor_readings").where(all_present("sensor_id", "reading_ts"))
     r = r.withColumn("window_start_ms", floor_to("reading_ts", MINUTE_MS))
-    r = distinct_positions_within(r, ["sensor_id", "window_start_ms"])
-    return r.groupBy("sensor_id", "window_start_ms").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if(F.col("temperature").isNull()).alias("null_temperature"),
-        F.min("temperature").alias("min_temp"),
-        F.max("temperature").alias("max_temp"),
-        F.avg("temperature").alias("avg_temp"),
+    return _window_figures(r, ["sensor_id", "window_start_ms"]).select(
+        "sensor_id", "window_start_ms", "readings",
+        (F.col("readings") - F.col("temperatures")).alias("null_temperature"),
+        F.col("least").alias("min_temp"), F.col("largest").alias("max_temp"),
+        F.try_divide("total", "temperatures").alias("avg_temp"),
     )
 
 
